@@ -1,0 +1,7 @@
+"""Streaming: none.
+
+The warehouse is loaded in batch, as full refreshes: every run replaces each table's contents, and no
+layer keeps history, watermarks or per-key state between runs. There is therefore no streaming
+operator here. Incremental arrival of extract files is handled by running the batch refresh again;
+`tierhouse.plans.refresh` makes that restartable and atomic per table.
+"""
