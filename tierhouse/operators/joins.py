@@ -64,18 +64,15 @@ def left_lookup(
     hot = find_hot_keys(big, big_key)
     if not hot:
         return big.join(small, big[big_key] == small[small_key], "left")
-    salt = "_lookup_salt"
-    is_hot_big = F.col(big_key).isin(hot)
+    salt, small_salt = "_lookup_salt", "_lookup_salt_r"
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     big_s = big.withColumn(
-        salt, F.when(is_hot_big, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salt_buckets))).otherwise(0)
+        salt, F.when(F.col(big_key).isin(hot), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("long")
     )
-    is_hot_small = F.col(small_key).isin(hot)
-    small_s = small.withColumn(
-        salt,
-        F.explode(F.when(is_hot_small, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))).cast("long"),
-    ).withColumnRenamed(salt, salt + "_r")
-    cond = (big_s[big_key] == small_s[small_key]) & (big_s[salt] == small_s[salt + "_r"])
-    return big_s.join(small_s, cond, "left").drop(salt, salt + "_r")
+    copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    small_s = small.withColumn(small_salt, F.explode(copies)).withColumn(small_salt, F.col(small_salt).cast("long"))
+    cond = (big_s[big_key] == small_s[small_key]) & (big_s[salt] == small_s[small_salt])
+    return big_s.join(small_s, cond, "left").drop(salt, small_salt)
 
 
 def not_in(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:

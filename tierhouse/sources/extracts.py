@@ -126,8 +126,9 @@ def _value(fields: Column, i: int, field: Field) -> tuple[Column, Column]:
     return typed, ok
 
 
-def accepted(entity: Entity, fields: Column = F.col("fields")) -> Column:
-    """True when the split line is a valid row of `entity`."""
+def accepted(entity: Entity, fields: Column | None = None) -> Column:
+    """True when the split line (column `fields` unless given) is a valid row of `entity`."""
+    fields = F.col("fields") if fields is None else fields
     ok = F.size(fields) == len(entity.fields)
     for i, field in enumerate(entity.fields):
         ok = ok & _value(fields, i, field)[1]
