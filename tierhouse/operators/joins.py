@@ -16,12 +16,16 @@ HOT_KEY_SAMPLE_ROWS = 200_000
 SALT_BUCKETS = 32
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
+) -> tuple[DataFrame, bool]:
     """Return (`df` marked for broadcast, True) when it has at most `max_rows` rows, else (`df`, False).
 
-    The row count is the size check: it is cheap on a materialised table and makes the bound explicit.
+    The row count is the size check. Pass `known_rows` when the count is already known (a published
+    table records it); otherwise at most `max_rows + 1` rows are counted.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(df), True
     return df, False
 
@@ -50,6 +54,7 @@ def left_lookup(
     small_key: str,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
     salt_buckets: int = SALT_BUCKETS,
+    small_rows: int | None = None,
 ) -> DataFrame:
     """Left join `big` to every matching row of `small` on `big_key` = `small_key`.
 
@@ -58,7 +63,7 @@ def left_lookup(
     hash of the whole row, so recomputation gives the same salt) and the matching `small` rows are
     copied once per salt, so every `big` row still meets each of its matches exactly once.
     """
-    small_b, is_small = broadcast_if_small(small, max_broadcast_rows)
+    small_b, is_small = broadcast_if_small(small, max_broadcast_rows, small_rows)
     if is_small:
         return big.join(small_b, big[big_key] == small_b[small_key], "left")
     hot = find_hot_keys(big, big_key)

@@ -17,7 +17,7 @@ from tierhouse.functions import master_gender
 from tierhouse.operators import assign_positions, broadcast_if_small, current_versions, left_lookup
 from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp
 from tierhouse.plans.silver import build_silver, read_bronze_tables
-from tierhouse.schemas import GOLD
+from tierhouse.schemas import GOLD, SILVER
 from tierhouse.session import new_run_id, shared_folder
 from tierhouse.sinks import Warehouse
 
@@ -79,15 +79,19 @@ def dim_products(prd: DataFrame, cat: DataFrame) -> DataFrame:
     return assign_positions(rows, order, "product_key")
 
 
-def _with_dimension_rows(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, c_cols, p_cols) -> DataFrame:
+def _with_dimension_rows(sales, dim_c, dim_p, c_cols, p_cols, dim_rows=(None, None)) -> DataFrame:
     c = dim_c.select(F.col("customer_id").alias("_c_id"), *c_cols)
     p = dim_p.select(F.col("product_number").alias("_p_num"), *p_cols)
-    return left_lookup(left_lookup(sales, c, "sls_cust_id", "_c_id"), p, "sls_prd_key", "_p_num")
+    with_c = left_lookup(sales, c, "sls_cust_id", "_c_id", small_rows=dim_rows[0])
+    return left_lookup(with_c, p, "sls_prd_key", "_p_num", small_rows=dim_rows[1])
 
 
-def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
-    """Each silver sales line with the surrogate keys of every matching dimension row (NULL when none)."""
-    joined = _with_dimension_rows(sales, dim_c, dim_p, ["customer_key"], ["product_key"])
+def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, dim_rows=(None, None)) -> DataFrame:
+    """Each silver sales line with the surrogate keys of every matching dimension row (NULL when none).
+
+    `dim_rows` may give the dimensions' row counts when known, for the broadcast size check.
+    """
+    joined = _with_dimension_rows(sales, dim_c, dim_p, ["customer_key"], ["product_key"], dim_rows)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "customer_key",
@@ -101,7 +105,7 @@ def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFram
     )
 
 
-def flat_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
+def flat_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, dim_rows=(None, None)) -> DataFrame:
     """Each fact row with its customer and product attributes.
 
     Joining the sales lines to the dimensions by natural key gives the same rows as building the fact
@@ -109,7 +113,7 @@ def flat_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFram
     """
     c_cols = ["customer_id", "customer_number", "first_name", "last_name", "country", "gender"]
     p_cols = ["product_id", "product_number", "product_name", "category", "subcategory", "product_line"]
-    joined = _with_dimension_rows(sales, dim_c, dim_p, c_cols, p_cols)
+    joined = _with_dimension_rows(sales, dim_c, dim_p, c_cols, p_cols, dim_rows)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),
@@ -124,12 +128,26 @@ def flat_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFram
 
 
 class Star:
-    """The gold tables of one run, materialised in a warehouse and read back from it."""
+    """The gold tables of one run, materialised in a warehouse and read back from it.
+
+    Silver tables are read from the warehouse when this run has published them (as the full refresh
+    does); otherwise they are published first when `materialize_silver` is set (the checks read them
+    many times), or used as lazy plans over the bronze tables.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, warehouse: Warehouse | None = None, run_id: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: dt.date = DEFAULT_AS_OF,
+        warehouse: Warehouse | None = None,
+        run_id: str | None = None,
+        materialize_silver: bool = False,
+    ):
         self.spark = spark
         self.warehouse = warehouse or Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}")
         self.run_id = run_id or new_run_id()
+        self.materialize_silver = materialize_silver
         self.silver = build_silver(read_bronze_tables(spark, folder), as_of, run_stamp(as_of))
         self._cache: dict[str, DataFrame] = {}
 
@@ -141,16 +159,24 @@ class Star:
         return self._cache[name]
 
     def silver_table(self, name: str) -> DataFrame:
-        """A silver table of this run, materialised once."""
+        """A silver table of this run."""
         key = f"silver.{name}"
         if key not in self._cache:
-            from tierhouse.schemas import SILVER
-
-            if not self.warehouse.is_committed("silver", name, self.run_id):
+            if self.warehouse.is_committed("silver", name, self.run_id):
+                self._cache[key] = self.warehouse.read("silver", name)
+            elif self.materialize_silver:
                 self.warehouse.publish(self.silver[name], "silver", name, self.run_id, SILVER[name])
-            self._cache[key] = self.warehouse.read("silver", name)
+                self._cache[key] = self.warehouse.read("silver", name)
+            else:
+                self._cache[key] = self.silver[name]
         return self._cache[key]
 
+    def dim_rows(self) -> tuple[int, int]:
+        """Row counts of both materialised dimensions, from their commits."""
+        self.dim_customers()
+        self.dim_products()
+        return self.warehouse.rows("gold", "dim_customers"), self.warehouse.rows("gold", "dim_products")
+
     def dim_customers(self) -> DataFrame:
         return self._table("dim_customers", lambda: dim_customers(
             self.silver_table("crm_cust_info"), self.silver_table("erp_cust_az12"), self.silver_table("erp_loc_a101")))
@@ -161,11 +187,14 @@ class Star:
 
     def fact_sales(self) -> DataFrame:
         return self._table("fact_sales", lambda: fact_sales(
-            self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products()))
+            self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products(), self.dim_rows()))
+
+    def flat_plan(self) -> DataFrame:
+        """The flat sales table as a plan over the materialised dimensions, not written."""
+        return flat_sales(self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products(), self.dim_rows())
 
     def flat_sales(self) -> DataFrame:
-        return self._table("flat_sales", lambda: flat_sales(
-            self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products()))
+        return self._table("flat_sales", self.flat_plan)
 
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:

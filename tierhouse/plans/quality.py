@@ -302,7 +302,7 @@ class Checks:
         self.spark = spark
         self.as_of = as_of
         self.bronze = read_bronze_tables(spark, folder)
-        self.star = Star(spark, folder, as_of)
+        self.star = Star(spark, folder, as_of, materialize_silver=True)
 
     def silver(self, name: str) -> DataFrame:
         return self.star.silver_table(name)

@@ -32,12 +32,15 @@ def sales_monthly(flat: DataFrame) -> DataFrame:
 
 
 def customers_report(flat: DataFrame) -> DataFrame:
-    """Per customer with sales: orders, lines, sales, quantity, first and last order date."""
+    """Per customer with sales: orders, lines, sales, quantity, first and last order date.
+
+    customer_number depends on customer_id alone (both come from one clean customer row), so it is a
+    grouping column rather than a string aggregate, which keeps the aggregation hash-based.
+    """
     return (
         flat.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
+        .groupBy("customer_id", "customer_number")
         .agg(
-            F.first("customer_number", ignorenulls=True).alias("customer_number"),
             F.count_distinct("order_number").alias("orders"),
             F.count(F.lit(1)).alias("lines"),
             _sum("sales_amount"),
@@ -49,14 +52,15 @@ def customers_report(flat: DataFrame) -> DataFrame:
 
 
 def products_report(flat: DataFrame) -> DataFrame:
-    """Per product with sales: orders, customers, quantity, sales and average selling price."""
+    """Per product with sales: orders, customers, quantity, sales and average selling price.
+
+    Number, name and category depend on product_id alone (one dimension row per product_id), so they
+    are grouping columns.
+    """
     agg = (
         flat.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
+        .groupBy("product_id", "product_number", "product_name", "category")
         .agg(
-            F.first("product_number", ignorenulls=True).alias("product_number"),
-            F.first("product_name", ignorenulls=True).alias("product_name"),
-            F.first("category", ignorenulls=True).alias("category"),
             F.count_distinct("order_number").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
             _sum("quantity"),
@@ -79,7 +83,7 @@ def category_country(flat: DataFrame) -> DataFrame:
 
 def _report(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     star = Star(spark, folder)
-    df = build(star.flat_sales())
+    df = build(star.flat_plan())
     star.warehouse.publish(df, "gold", name, star.run_id)
     return star.warehouse.read("gold", name)
 

@@ -20,7 +20,7 @@ import datetime as dt
 import json
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: dict[tuple[str, str], dict] = {}
 
     def _table(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -62,6 +63,8 @@ class Warehouse:
         return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self._table(layer, table)}/_commits")
 
     def _latest_commit(self, layer: str, table: str):
+        if (layer, table) in self._known:
+            return self._known[(layer, table)]
         try:
             rows = self._commits(layer, table).orderBy(F.col("seq").desc()).limit(1).collect()
         except Exception as err:  # no commit folder yet
@@ -82,12 +85,13 @@ class Warehouse:
         if schema is not None:
             _check_schema(df, schema, f"{layer}.{table}")
         path = f"{self._table(layer, table)}/run={run_id}"
-        df.write.mode("overwrite").parquet(path)
-        rows = self.spark.read.schema(df.schema).parquet(path).count()
-        commit = self.spark.createDataFrame(
-            [(run_id, time.time_ns(), rows, df.schema.json())], _COMMIT_SCHEMA
-        )
+        counted = Observation(f"rows_{layer}_{table}_{run_id}")
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        rows = int(counted.get["rows"])
+        seq = time.time_ns()
+        commit = self.spark.createDataFrame([(run_id, seq, rows, df.schema.json())], _COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self._table(layer, table)}/_commits")
+        self._known[(layer, table)] = {"run_id": run_id, "seq": seq, "rows": rows, "schema_json": df.schema.json()}
         return rows
 
     def read(self, layer: str, table: str) -> DataFrame:

@@ -13,5 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a bronze table, keeping its declared columns in declared order."""
-    return read_table(spark, folder, name).select(*BRONZE[name].names)
+    """Read a bronze table with its declared schema (no schema inference pass over the files)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return spark.read.schema(BRONZE[name]).parquet(path)
