@@ -67,3 +67,11 @@ def test_close_versions(spark):
         "id int, key string, start date")
     got = {r["id"]: r["end"] for r in close_versions(df, "key", "start", "end", ["id"]).collect()}
     assert got == {1: d(2020, 2, 29), 2: d(2020, 2, 29), 3: None, 4: None}
+
+
+def test_left_lookup_shuffle_path_without_hot_keys(spark):
+    big = spark.createDataFrame([(k % 500, k) for k in range(5000)] + [(None, -1), (None, -2)], "k int, v int")
+    small = spark.createDataFrame([(k, f"n{k}") for k in range(0, 600, 3)] + [(3, "dup")], "sk int, name string")
+    shuffled = left_lookup(big, small, "k", "sk", max_broadcast_rows=1)
+    plain = big.join(small, big["k"] == small["sk"], "left")
+    assert same_multiset(shuffled.select("k", "v", "sk", "name"), plain.select("k", "v", "sk", "name"))

@@ -17,13 +17,14 @@ SALT_BUCKETS = 32
 
 
 def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, known_rows: int | None = None
+    df: DataFrame, max_rows: int | None = None, known_rows: int | None = None
 ) -> tuple[DataFrame, bool]:
     """Return (`df` marked for broadcast, True) when it has at most `max_rows` rows, else (`df`, False).
 
     The row count is the size check. Pass `known_rows` when the count is already known (a published
     table records it); otherwise at most `max_rows + 1` rows are counted.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     if rows <= max_rows:
         return F.broadcast(df), True
@@ -52,32 +53,40 @@ def left_lookup(
     small: DataFrame,
     big_key: str,
     small_key: str,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
     salt_buckets: int = SALT_BUCKETS,
     small_rows: int | None = None,
 ) -> DataFrame:
     """Left join `big` to every matching row of `small` on `big_key` = `small_key`.
 
-    A small side within the row bound is broadcast, so `big` is not shuffled at all. Otherwise both
-    sides shuffle on the key; rows of hot keys of `big` are spread over `salt_buckets` salt values (a
+    A small side within the row bound is broadcast, so `big` is not shuffled at all. Otherwise rows
+    of `big` with a NULL key skip the join (they match nothing), the rest shuffle on the key, and rows
+    of hot keys of `big` are spread over `salt_buckets` salt values (a
     hash of the whole row, so recomputation gives the same salt) and the matching `small` rows are
     copied once per salt, so every `big` row still meets each of its matches exactly once.
     """
     small_b, is_small = broadcast_if_small(small, max_broadcast_rows, small_rows)
     if is_small:
         return big.join(small_b, big[big_key] == small_b[small_key], "left")
-    hot = find_hot_keys(big, big_key)
+    # NULL keys match nothing, but a shuffle would still send all of them to one task: keep them out
+    # of the join and give them NULL right-hand columns.
+    unmatched = big.where(F.col(big_key).isNull()).select(
+        *[F.col(c) for c in big.columns],
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema],
+    )
+    keyed = big.where(F.col(big_key).isNotNull())
+    hot = find_hot_keys(keyed, big_key)
     if not hot:
-        return big.join(small, big[big_key] == small[small_key], "left")
+        return keyed.join(small, keyed[big_key] == small[small_key], "left").unionByName(unmatched)
     salt, small_salt = "_lookup_salt", "_lookup_salt_r"
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_s = big.withColumn(
+    big_s = keyed.withColumn(
         salt, F.when(F.col(big_key).isin(hot), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("long")
     )
     copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
     small_s = small.withColumn(small_salt, F.explode(copies)).withColumn(small_salt, F.col(small_salt).cast("long"))
     cond = (big_s[big_key] == small_s[small_key]) & (big_s[salt] == small_s[small_salt])
-    return big_s.join(small_s, cond, "left").drop(salt, small_salt)
+    return big_s.join(small_s, cond, "left").drop(salt, small_salt).unionByName(unmatched)
 
 
 def not_in(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
