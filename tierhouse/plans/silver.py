@@ -11,7 +11,7 @@ import datetime as dt
 import time
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions import (
@@ -173,20 +173,27 @@ def load_silver(
     the tables of earlier runs stay readable.
     """
     stamp = run_stamp(as_of, run_ts)
-    silver = build_silver(bronze, as_of, stamp)
+    observed, read_counts = {}, {}
+    for name, df in bronze.items():
+        read_counts[name] = Observation(f"read_{name}_{run_id}")
+        observed[name] = df.observe(read_counts[name], F.count(F.lit(1)).alias("rows"))
+    silver = build_silver(observed, as_of, stamp)
     out = []
     layer_start, layer_started_at, total = time.monotonic(), dt.datetime.now(), 0
     for name in TABLES:
         start, started_at = time.monotonic(), dt.datetime.now()
         try:
-            if not warehouse.is_committed("silver", name, run_id):
+            if warehouse.is_committed("silver", name, run_id):
+                rows_read = bronze[name].count()
+            else:
                 warehouse.publish(silver[name], "silver", name, run_id, SILVER[name])
+                rows_read = int(read_counts[name].get["rows"])
             written = warehouse.rows("silver", name)
         except Exception as err:
             warehouse.record(run_id, "silver", name, None, time.monotonic() - start, "failed", repr(err), started_at)
             raise
         warehouse.record(run_id, "silver", name, written, time.monotonic() - start, "ok", None, started_at)
-        out.append((name, bronze[name].count(), written))
+        out.append((name, rows_read, written))
         total += written
     if not warehouse.is_committed("silver", "_nondate_cells", run_id):
         warehouse.publish(nondate_cells(bronze["crm_sales_details"]), "silver", "_nondate_cells", run_id)

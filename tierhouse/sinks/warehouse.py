@@ -55,6 +55,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: dict[tuple[str, str], dict] = {}
+        self._pending: list[tuple] = []
 
     def _table(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -86,7 +87,11 @@ class Warehouse:
             _check_schema(df, schema, f"{layer}.{table}")
         path = f"{self._table(layer, table)}/run={run_id}"
         counted = Observation(f"rows_{layer}_{table}_{run_id}")
-        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        self.spark.sparkContext.setJobDescription(f"publish {layer}.{table}")
+        try:
+            df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        finally:
+            self.spark.sparkContext.setJobDescription(None)
         rows = int(counted.get["rows"])
         seq = time.time_ns()
         commit = self.spark.createDataFrame([(run_id, seq, rows, df.schema.json())], _COMMIT_SCHEMA)
@@ -120,12 +125,23 @@ class Warehouse:
         error: str | None = None,
         started_at: dt.datetime | None = None,
     ) -> None:
-        """Append one audit row."""
-        row = (run_id, layer, table, rows, float(seconds), status, error, started_at or dt.datetime.now())
-        self.spark.createDataFrame([row], LOAD_AUDIT).coalesce(1).write.mode("append").parquet(
+        """Add one audit row. Rows are appended in batches: a layer row or a failure writes them out."""
+        self._pending.append(
+            (run_id, layer, table, rows, float(seconds), status, error, started_at or dt.datetime.now())
+        )
+        if table is None or status != "ok":
+            self.flush_audit()
+
+    def flush_audit(self) -> None:
+        """Append the audit rows recorded since the last flush."""
+        if not self._pending:
+            return
+        rows, self._pending = self._pending, []
+        self.spark.createDataFrame(rows, LOAD_AUDIT).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_audit"
         )
 
     def audit(self) -> DataFrame:
         """Every audit row recorded so far."""
+        self.flush_audit()
         return self.spark.read.schema(LOAD_AUDIT).parquet(f"{self.root}/_audit")
