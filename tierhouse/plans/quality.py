@@ -340,13 +340,26 @@ class Checks:
         }
 
     def report(self) -> DataFrame:
-        """One row per check with its violation count."""
-        counts = [(name, df.count()) for name, df in self.all().items()]
-        nondate = nondate_cells(self.bronze["crm_sales_details"]).agg(F.sum("cells")).collect()[0][0] or 0
-        counts.append(("chk_nondate_yyyymmdd", int(nondate)))
-        for row in date_order_sales(self.bronze["crm_sales_details"], self.silver("crm_sales_details")).collect():
-            counts.append((f"chk_date_order_sales_{row['layer']}", int(row["violations"])))
-        return self.spark.createDataFrame(counts, "check_name string, violations bigint")
+        """One row per check with its violation count.
+
+        All counts form one plan (a union of single-row aggregates), so the scans of every check run
+        as stages of a single job instead of one job per check.
+        """
+        parts = [
+            df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+            for name, df in self.all().items()
+        ]
+        parts.append(
+            nondate_cells(self.bronze["crm_sales_details"]).agg(
+                F.lit("chk_nondate_yyyymmdd").alias("check_name"),
+                F.coalesce(F.sum("cells"), F.lit(0)).cast("bigint").alias("violations"))
+        )
+        parts.append(
+            date_order_sales(self.bronze["crm_sales_details"], self.silver("crm_sales_details")).select(
+                F.concat(F.lit("chk_date_order_sales_"), F.col("layer")).alias("check_name"),
+                F.col("violations").cast("bigint"))
+        )
+        return _union(parts)
 
 
 def _check(spark: SparkSession, folder: str, name: str) -> DataFrame:
