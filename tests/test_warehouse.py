@@ -41,7 +41,8 @@ def test_declared_schema_is_enforced(spark):
     wh = _warehouse(spark)
     with pytest.raises(SchemaMismatch):
         wh.publish(spark.range(1), "silver", "crm_cust_info", "r1", SILVER["crm_cust_info"])
-    assert not os.path.exists(os.path.join(wh.root, "silver", "crm_cust_info", "_commits"))
+    assert not os.path.exists(os.path.join(wh.root, "_commits"))
+    assert not os.path.exists(os.path.join(wh.root, "silver", "crm_cust_info"))
 
 
 def test_empty_table_round_trip(spark):
@@ -58,3 +59,14 @@ def test_audit_rows(spark):
     wh.record("r1", "bronze", "y", None, 0.1, "failed", "boom")
     rows = sorted((r["table_name"] or "", r["status"]) for r in wh.audit().collect())
     assert rows == [("", "ok"), ("x", "ok"), ("y", "failed")]
+
+
+def test_another_reader_sees_the_newest_commit(spark):
+    wh = _warehouse(spark)
+    wh.publish(spark.range(3), "gold", "t", "r1")
+    wh.publish(spark.range(4), "gold", "u", "r1")
+    wh.publish(spark.range(6), "gold", "t", "r2")
+    reader = Warehouse(spark, wh.root)
+    assert reader.read("gold", "t").count() == 6
+    assert reader.rows("gold", "u") == 4
+    assert reader.is_committed("gold", "t", "r2") and not reader.is_committed("gold", "t", "r1")

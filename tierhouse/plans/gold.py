@@ -145,7 +145,7 @@ class Star:
         materialize_silver: bool = False,
     ):
         self.spark = spark
-        self.warehouse = warehouse or Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}")
+        self.warehouse = warehouse or Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
         self.run_id = run_id or new_run_id()
         self.materialize_silver = materialize_silver
         self.silver = build_silver(read_bronze_tables(spark, folder), as_of, run_stamp(as_of))

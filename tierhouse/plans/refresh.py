@@ -59,7 +59,7 @@ def refresh(
 
 
 def _fresh(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}")
+    return Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:

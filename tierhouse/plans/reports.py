@@ -106,3 +106,53 @@ def report_products(spark: SparkSession, folder: str) -> DataFrame:
 def report_category_country(spark: SparkSession, folder: str) -> DataFrame:
     """Job: sales by product category and customer country, written as a table."""
     return _report(spark, folder, "report_category_country", category_country)
+
+
+# Customers spending more than this over their whole history count as VIP (when long-standing).
+VIP_SALES = 5000
+# Months between first and last order from which a customer counts as long-standing.
+LONG_STANDING_MONTHS = 12
+
+
+def _month_number(c: F.Column) -> F.Column:
+    return F.year(c) * 12 + F.month(c)
+
+
+def category_monthly(flat: DataFrame) -> DataFrame:
+    """Per (order month, category): lines, orders, quantity, sales. NULL month or category is a group."""
+    return flat.groupBy(F.trunc("order_date", "month").alias("order_month"), "category").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("order_number").alias("orders"),
+        _sum("quantity"),
+        _sum("sales_amount"),
+    )
+
+
+def customer_segments(flat: DataFrame) -> DataFrame:
+    """Per customer with sales: history span in calendar months, orders, sales and a segment.
+
+    lifespan_months counts month boundaries between the first and last order date (2024-01-31 to
+    2024-02-01 is 1). Segment: 'VIP' when lifespan_months >= 12 and sales above 5000, 'Regular' when
+    lifespan_months >= 12 otherwise, 'New' when shorter or without dated orders.
+    """
+    per_customer = customers_report(flat)
+    lifespan = (_month_number(F.col("last_order_date")) - _month_number(F.col("first_order_date"))).alias("lifespan_months")
+    out = per_customer.select(
+        "customer_id", "customer_number", "first_order_date", "last_order_date", lifespan, "orders", "sales_amount")
+    long_standing = F.coalesce(F.col("lifespan_months") >= LONG_STANDING_MONTHS, F.lit(False))
+    segment = (
+        F.when(long_standing & F.coalesce(F.col("sales_amount") > VIP_SALES, F.lit(False)), F.lit("VIP"))
+        .when(long_standing, F.lit("Regular"))
+        .otherwise(F.lit("New"))
+    )
+    return out.withColumn("segment", segment)
+
+
+def report_category_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: sales trend per product category and order month, written as a table."""
+    return _report(spark, folder, "report_category_monthly", category_monthly)
+
+
+def report_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: customers segmented by history span and spending, written as a table."""
+    return _report(spark, folder, "report_customer_segments", customer_segments)

@@ -207,7 +207,7 @@ def read_bronze_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]
 
 
 def _publish_one(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}")
+    wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
     run_id = new_run_id()
     wh.publish(df, "silver", name, run_id, SILVER[name])
     return wh.read("silver", name)
@@ -247,13 +247,13 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """Job: the whole cleansing load of `folder` into a fresh warehouse; rows read and written per table."""
-    wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}")
+    wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
     return load_silver(spark, read_bronze_tables(spark, folder), wh, new_run_id())
 
 
 def silver_load_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Job: after one silver load, the number of distinct load stamps per table and the stamp itself."""
-    wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}")
+    wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
     load_silver(spark, read_bronze_tables(spark, folder), wh, new_run_id())
     parts = [
         wh.read("silver", name).agg(

@@ -3,7 +3,7 @@
 Layout below the root:
 
     <layer>/<table>/run=<run_id>/   one complete version of the table per run
-    <layer>/<table>/_commits/       one row per published version (run_id, seq, rows, schema)
+    _commits/                       one row per published version (layer, table, run_id, seq, rows, schema)
     _audit/                         one row per table load and per layer load
 
 A version is written completely (Spark's output committer moves task files into place only when the
@@ -29,6 +29,8 @@ from tierhouse.schemas import LOAD_AUDIT
 _COMMIT_SCHEMA = StructType.fromJson({
     "type": "struct",
     "fields": [
+        {"name": "layer", "type": "string", "nullable": True, "metadata": {}},
+        {"name": "table_name", "type": "string", "nullable": True, "metadata": {}},
         {"name": "run_id", "type": "string", "nullable": True, "metadata": {}},
         {"name": "seq", "type": "long", "nullable": True, "metadata": {}},
         {"name": "rows", "type": "long", "nullable": True, "metadata": {}},
@@ -49,30 +51,40 @@ def _check_schema(df: DataFrame, declared: StructType, name: str) -> None:
 
 
 class Warehouse:
-    """Published tables below `root`, a folder every executor can reach."""
+    """Published tables below `root`, a folder every executor can reach.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The commit log is read once, when first needed, and then kept up to date with this object's own
+    publishes; `reload()` picks up commits made elsewhere. Pass `new=True` for a root this run has just
+    chosen, so nothing is looked up there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, new: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self._known: dict[tuple[str, str], dict] = {}
+        self._loaded = new
         self._pending: list[tuple] = []
 
     def _table(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def _commits(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self._table(layer, table)}/_commits")
+    def reload(self) -> None:
+        """Read the commit log again: the newest commit per table wins."""
+        self._known = {}
+        try:
+            rows = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
+        except Exception as err:  # nothing committed below this root yet
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            rows = []
+        for r in sorted(rows, key=lambda r: r["seq"]):
+            self._known[(r["layer"], r["table_name"])] = r.asDict()
+        self._loaded = True
 
     def _latest_commit(self, layer: str, table: str):
-        if (layer, table) in self._known:
-            return self._known[(layer, table)]
-        try:
-            rows = self._commits(layer, table).orderBy(F.col("seq").desc()).limit(1).collect()
-        except Exception as err:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return rows[0] if rows else None
+        if not self._loaded:
+            self.reload()
+        return self._known.get((layer, table))
 
     def is_committed(self, layer: str, table: str, run_id: str) -> bool:
         """True when `run_id` has already published this table."""
@@ -93,10 +105,13 @@ class Warehouse:
         finally:
             self.spark.sparkContext.setJobDescription(None)
         rows = int(counted.get["rows"])
-        seq = time.time_ns()
-        commit = self.spark.createDataFrame([(run_id, seq, rows, df.schema.json())], _COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(f"{self._table(layer, table)}/_commits")
-        self._known[(layer, table)] = {"run_id": run_id, "seq": seq, "rows": rows, "schema_json": df.schema.json()}
+        commit = {"layer": layer, "table_name": table, "run_id": run_id, "seq": time.time_ns(),
+                  "rows": rows, "schema_json": df.schema.json()}
+        self.spark.createDataFrame([tuple(commit[f.name] for f in _COMMIT_SCHEMA)], _COMMIT_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/_commits")
+        if not self._loaded:
+            self.reload()
+        self._known[(layer, table)] = commit
         return rows
 
     def read(self, layer: str, table: str) -> DataFrame:
