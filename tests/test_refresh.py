@@ -57,3 +57,22 @@ def test_table_schemas_match_declared(spark):
         for t, schema in tables.items():
             want += [(layer, t, f.name, i, f.dataType.simpleString()) for i, f in enumerate(schema, start=1)]
     assert sorted(tuple(r) for r in rows) == sorted(want)
+
+
+def test_strict_silver_load_refuses_nondates(spark):
+    import pytest
+
+    from tierhouse.plans.silver import load_silver
+
+    folder = data_dir("sf0.001")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), new=True)
+    bronze = read_bronze_tables(spark, folder)
+    # Made-up sales line with 30 February as its order date.
+    bad = spark.createDataFrame(
+        [("SO1", "AB-1", 1, 20200230, 20200301, 20200305, 10, 1, 10)], bronze["crm_sales_details"].schema)
+    bronze["crm_sales_details"] = bronze["crm_sales_details"].unionByName(bad)
+    with pytest.raises(ValueError):
+        load_silver(spark, bronze, wh, "r1", strict=True)
+    assert wh.audit().where("status = 'failed'").count() == 1
+    rows = {r["table_name"]: r["rows_written"] for r in load_silver(spark, bronze, wh, "r1").collect()}
+    assert rows["crm_sales_details"] == bronze["crm_sales_details"].count()

@@ -164,15 +164,25 @@ def load_silver(
     run_id: str,
     as_of: dt.date = DEFAULT_AS_OF,
     run_ts: dt.datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Build and publish the six silver tables; audit each table and the layer.
 
+    Sales dates that look like yyyymmdd but are no calendar date become NULL and are counted. With
+    `strict=True` such a date fails the load instead (before any table is written).
+
     Returns one row per table: table_name, rows_read, rows_written. Tables this run already published
     (a restart) are not written again. The count of non-date yyyymmdd cells is published with the load
     as `silver._nondate_cells`. On failure a 'failed' audit row is recorded and the error re-raised;
     the tables of earlier runs stay readable.
     """
     stamp = run_stamp(as_of, run_ts)
+    if strict:
+        bad = nondate_cells(bronze["crm_sales_details"]).where(F.col("cells") > 0).collect()
+        if bad:
+            err = ValueError(f"sales dates that are no calendar date: {[tuple(r) for r in bad]}")
+            warehouse.record(run_id, "silver", "crm_sales_details", None, 0.0, "failed", repr(err))
+            raise err
     observed, read_counts = {}, {}
     for name, df in bronze.items():
         read_counts[name] = Observation(f"read_{name}_{run_id}")
