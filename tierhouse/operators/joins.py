@@ -59,34 +59,29 @@ def left_lookup(
 ) -> DataFrame:
     """Left join `big` to every matching row of `small` on `big_key` = `small_key`.
 
-    A small side within the row bound is broadcast, so `big` is not shuffled at all. Otherwise rows
-    of `big` with a NULL key skip the join (they match nothing), the rest shuffle on the key, and rows
-    of hot keys of `big` are spread over `salt_buckets` salt values (a
-    hash of the whole row, so recomputation gives the same salt) and the matching `small` rows are
-    copied once per salt, so every `big` row still meets each of its matches exactly once.
+    A small side within the row bound is broadcast, so `big` is not shuffled at all. Otherwise both
+    sides shuffle on (key, salt). Rows of `big` whose key is hot (found by sampling) or NULL get a
+    salt from a hash of the whole row, so recomputation gives the same salt; every other row gets
+    salt 0. The `small` rows of hot keys are copied once per salt value, so each `big` row still meets
+    each of its matches exactly once, and no task receives all rows of one key. NULL keys match
+    nothing but would otherwise all land in one task.
     """
     small_b, is_small = broadcast_if_small(small, max_broadcast_rows, small_rows)
     if is_small:
         return big.join(small_b, big[big_key] == small_b[small_key], "left")
-    # NULL keys match nothing, but a shuffle would still send all of them to one task: keep them out
-    # of the join and give them NULL right-hand columns.
-    unmatched = big.where(F.col(big_key).isNull()).select(
-        *[F.col(c) for c in big.columns],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in small.schema],
-    )
-    keyed = big.where(F.col(big_key).isNotNull())
-    hot = find_hot_keys(keyed, big_key)
-    if not hot:
-        return keyed.join(small, keyed[big_key] == small[small_key], "left").unionByName(unmatched)
+    hot = find_hot_keys(big, big_key)
     salt, small_salt = "_lookup_salt", "_lookup_salt_r"
+    key = F.col(big_key)
+    spread = key.isNull() | key.isin(hot) if hot else key.isNull()
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_s = keyed.withColumn(
-        salt, F.when(F.col(big_key).isin(hot), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("long")
-    )
-    copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    big_s = big.withColumn(salt, F.when(spread, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("long"))
+    if hot:
+        copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    else:
+        copies = F.array(F.lit(0))
     small_s = small.withColumn(small_salt, F.explode(copies)).withColumn(small_salt, F.col(small_salt).cast("long"))
     cond = (big_s[big_key] == small_s[small_key]) & (big_s[salt] == small_s[small_salt])
-    return big_s.join(small_s, cond, "left").drop(salt, small_salt).unionByName(unmatched)
+    return big_s.join(small_s, cond, "left").drop(salt, small_salt)
 
 
 def not_in(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
