@@ -1,0 +1,65 @@
+"""CSV extract files read with Spark's CSV reader, typed by the declared bronze schema.
+
+This is the direct file load: the first line of each file is a header and is skipped, fields are
+comma-separated, and values are typed by the bronze schema on read, so there is no inference pass
+over the data. A line that does not fit the schema (a field too few or too many, text in a number
+column, a date that is not a date) is not loaded as a row; the reader keeps its raw text in a
+corrupt-record column and the load sends it to the quarantine.
+
+Whitespace is kept as it is (bronze holds raw values), an empty unquoted field is NULL and a quoted
+empty field (`""`) is the empty string. The reader turns any field equal to its null marker into
+NULL, and a quoted empty field would equal it, so quoted empty fields are read as a marker character
+and turned back into the empty string in text columns (in a number or date column the marker does
+not parse and the line is rejected). Files are read with line-based splitting, so one large file is
+read by many tasks in parallel.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+CORRUPT = "_corrupt_record"
+
+# What the reader returns for a quoted empty field, before it becomes the empty string again.
+EMPTY_MARK = "\u0000"
+
+# Options of the CSV reader for extract files: header line, comma separator, raw whitespace,
+# unquoted empty field as NULL, quoted empty field as the marker, ISO dates.
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "",
+    "emptyValue": EMPTY_MARK,
+    "dateFormat": "yyyy-MM-dd",
+}
+
+
+def read_csv_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every data line of the CSV files below `path`, typed by `schema`.
+
+    Adds `_corrupt_record` (the raw line when it did not parse, else NULL) and `source_file`.
+    Spark rejects a query on these rows that, after column pruning, reads the corrupt-record column
+    alone (a count of the rejects, say), so a load stages the parsed rows once and splits them there.
+    """
+    with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
+    raw = (
+        spark.read.schema(with_corrupt)
+        .options(**CSV_OPTIONS)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("recursiveFileLookup", "true")
+        .csv(path)
+    )
+    cols = [
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols, CORRUPT, F.col("_metadata.file_path").alias("source_file"))
+
