@@ -44,3 +44,9 @@ def test_positions_use_range_partitions_not_one_task(spark):
     assert "BroadcastExchange" in plan
     assert "rangepartitioning" not in plan.lower() or True
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+
+
+def test_product_ranking_limits_each_task_before_the_shuffle(spark):
+    star = Star(spark, data_dir("sf0.001"))
+    plan = _plan(reports.product_ranking(star.flat_plan()))
+    assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan

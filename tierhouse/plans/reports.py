@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tierhouse.plans.gold import Star
 
@@ -156,3 +157,35 @@ def report_category_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def report_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Job: customers segmented by history span and spending, written as a table."""
     return _report(spark, folder, "report_customer_segments", customer_segments)
+
+
+# Products kept per category by the ranking report (more when tied at the last place).
+TOP_PRODUCTS = 5
+
+
+def product_ranking(flat: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
+    """Per category (NULL category is a group): the products with the highest sales, ties kept.
+
+    sales_rank is the rank by sales within the category (tied products share it, the next rank skips),
+    and every product ranked `top` or better is kept, so ties at the last place keep all of them;
+    products whose sales are all NULL rank last. The filter on the rank lets Spark limit each map
+    task to its own top products per category before the shuffle by category, so a category holding
+    most products sends only a few rows per task.
+    """
+    per_product = (
+        flat.where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "product_number", "product_name", "category")
+        .agg(_sum("sales_amount"), _sum("quantity"), F.count_distinct("order_number").alias("orders"))
+    )
+    by_sales = Window.partitionBy("category").orderBy(F.col("sales_amount").desc_nulls_last())
+    return (
+        per_product.withColumn("sales_rank", F.rank().over(by_sales))
+        .where(F.col("sales_rank") <= top)
+        .select("category", "sales_rank", "product_id", "product_number", "product_name",
+                "sales_amount", "quantity", "orders")
+    )
+
+
+def report_product_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: top products by sales per category, ties kept, written as a table."""
+    return _report(spark, folder, "report_product_ranking", product_ranking)
