@@ -124,11 +124,12 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .where(F.col("group_size") > 1)
         .select(F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    same_id = Window.partitionBy("text_sha256", "doc_id").orderBy("row")
+    # Before the join, so that the join comes last and Spark can split the copies of one text.
+    same_id = Window.partitionBy("doc_id", "text_sha256").orderBy("row")
     found = F.col("doc_id").isNotNull() & F.col("group_size").isNotNull()
     return (
-        prints.join(groups, "text_sha256", "left")
-        .withColumn("turn", F.row_number().over(same_id))
+        prints.withColumn("turn", F.row_number().over(same_id))
+        .join(groups, "text_sha256", "left")
         .select(
             "doc_id",
             F.when(found, F.col("keep_id")).otherwise(F.col("doc_id")).alias("keep_id"),
