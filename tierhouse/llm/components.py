@@ -13,20 +13,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each round gives a node the smallest label among its neighbours and itself, then the label of that
     label, so labels travel twice as far in every round. Neighbours are combined before they are shuffled.
+    Labels only ever fall, so the rounds end when their sum stays the same.
     """
-    ends = settle(links.select("a", "b").union(links.select("b", "a")).where(F.col("a") != F.col("b")).distinct())
-    labels = settle(ends.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    both = links.select("a", "b").union(links.select("b", "a"))
+    ends = settle(both.union(links.select("a", "a")).union(links.select("b", "b")).distinct())
+    labels = settle(ends.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
+    before = None
     while True:
-        near = (
-            ends.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-            .join(labels, F.col("a") == F.col("node"))
-            .select("node", F.col("component").alias("before"), F.least("near", "component").alias("component"))
-        )
+        total = labels.agg(F.sum(F.col("component").cast("decimal(38,0)"))).first()[0]
+        if total == before:
+            return labels
+        before = total
+        near = ends.join(labels, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("component"))
         over = labels.select(F.col("node").alias("over"), F.col("component").alias("further"))
-        moved = settle(
-            near.join(over, F.col("component") == F.col("over"), "left")
-            .select("node", "before", F.least("component", "further").alias("component"))
+        labels = settle(
+            near.join(over, F.col("component") == F.col("over")).select("node", F.least("component", "further").alias("component"))
         )
-        labels = moved.select("node", "component")
-        if moved.where(F.col("before") != F.col("component")).isEmpty():
-            return labels

@@ -58,7 +58,7 @@ def band_of(n: int) -> int:
 
 
 def _sketch(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """Values of the non-empty parts, and the parity bits as 64-bit integers."""
+    """A key for the value of each part (0 for an empty one), and the parity bits as 64-bit integers."""
     deals = max(1, PARTS >> band)
     hashes = scramble(shingles[None, :] ^ scramble(np.arange(1, deals + 1, dtype=np.uint64))[:, None])
     part = (hashes >> np.uint64(64 - band)).astype(np.int64)
@@ -66,8 +66,8 @@ def _sketch(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     slot = (part + (np.arange(deals) << band)[:, None])[held]
     values = np.zeros(PARTS, dtype=np.uint64)
     np.bitwise_xor.at(values, slot, hashes[held])
-    used = np.flatnonzero(values)
-    keys = scramble(values[used] ^ scramble(np.uint64(band * PARTS) + used.astype(np.uint64)))
+    salts = scramble(np.arange(band * PARTS, (band + 1) * PARTS, dtype=np.uint64))
+    keys = np.where(values == 0, np.uint64(0), scramble(values ^ salts))
     parity = np.bincount((hashes[0][held[0]] % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
     return keys, np.packbits(parity.astype(np.uint8)).view(np.uint64)
 
@@ -125,7 +125,8 @@ def _alike(a: str, b: str, similarity: float) -> Column:
 def _compare(similarity: float):
     """Pairs of a bucket's documents that are in different components and may be similar.
 
-    The rows arrive sorted by bucket and cell. A cell of two blocks compares only across them.
+    The rows arrive sorted by bucket and cell. A cell of two blocks compares only across them. A pair that
+    meets in several buckets is compared in the first one only.
     """
 
     def pairs_of(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -133,6 +134,7 @@ def _compare(similarity: float):
         block, band = rows["block"].to_numpy(), int(rows["band"].iloc[0])
         across = rows["low"].iloc[0] != rows["high"].iloc[0]
         bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
+        parts, here = np.stack(rows["parts"].to_numpy()), rows["part"].iloc[0]
         left, right = [], []
         for i in range(len(ids) - 1):
             later = slice(i + 1, None)
@@ -144,6 +146,8 @@ def _compare(similarity: float):
             if across:
                 near &= block[later] != block[i]
             found = np.flatnonzero(near) + i + 1
+            first = np.argmax((parts[found] == parts[i]) & (parts[i] != 0), axis=1)
+            found = found[parts[i][first] == here]
             left.append(np.full(len(found), ids[i]))
             right.append(ids[found])
         return np.concatenate([*left, np.empty(0, np.int64)]), np.concatenate([*right, np.empty(0, np.int64)])
@@ -205,13 +209,13 @@ def group_near_duplicates(
     )
     single = linkable.join(small_side(others.select("doc_id")), "doc_id", "left_anti")
 
-    keyed = single.select("doc_id", "band", F.explode("parts").alias("part"))
+    keyed = single.select("doc_id", "band", F.explode("parts").alias("part")).where(F.col("part") != 0)
     buckets = settle(
         keyed.groupBy("part").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
         .where(F.col("leader") < F.col("last")).select("part", "leader")
     )
     members = settle(keyed.join(small_side(buckets), "part").where(F.col("doc_id") != F.col("leader")))
-    bits = single.select("doc_id", "band", "n_shingles", "bits")
+    bits = single.select("doc_id", "band", "n_shingles", "bits", "parts")
 
     led = members.select("leader", "doc_id", "band").distinct()
     sketch = lambda name, key: bits.select(F.col("doc_id").alias(key), "band", F.struct("n_shingles", "bits").alias(name))
@@ -233,7 +237,7 @@ def group_near_duplicates(
         placed.join(small_side(unsettled), "part").join(bits, ["doc_id", "band"])
         .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("part", "band", "doc_id", "component", "n_shingles", "bits", "block",
+        .select("part", "band", "doc_id", "component", "n_shingles", "bits", "parts", "block",
                 F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     crossed = (
