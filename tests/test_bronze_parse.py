@@ -26,17 +26,18 @@ KINDS = {
 
 
 def _split(body: str) -> list[str | None]:
-    fields, cur, quoted = [], "", False
-    for ch in body:
-        if ch == '"':
-            quoted = not quoted
-            cur += ch
-        elif ch == "," and not quoted:
-            fields.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    fields.append(cur)
+    fields, at = [], 0
+    while at <= len(body):
+        end = None
+        if body[at:at + 1] == '"':
+            end = at + 1
+            while end < len(body) and (body[end] != '"' or body[end:end + 2] == '""'):
+                end += 2 if body[end] == '"' else 1
+            end = end + 1 if end < len(body) and body[end + 1:end + 2] in ("", ",") else None
+        if end is None:
+            end = body.find(",", at) if "," in body[at:] else len(body)
+        fields.append(body[at:end])
+        at = end + 1
     out = []
     for f in fields:
         if len(f) >= 2 and f[0] == '"' and f[-1] == '"':
@@ -98,7 +99,13 @@ HANDMADE = [
     ("source_crm/cust_info/extract_900.csv", 6, ""),
     ("source_crm/cust_info/extract_900.csv", 7, "10,AW10,Dee,Eve,,,2022-12-01\r"),
     ("source_crm/cust_info/extract_900.csv", 8, "11,AW11," + "x" * 51 + ",Eve,S,F,2022-12-01"),
+    ("source_crm/cust_info/extract_900.csv", 9, '12,AW12,5" Ann,Lee,S,F,2020-01-31'),
+    ("source_crm/cust_info/extract_900.csv", 10, '13,AW13,"a ""b"", c","",S,F,2020-01-31'),
+    ("source_crm/cust_info/extract_900.csv", 11, '14,AW14,"Ann,Lee,S,F,2020-01-31'),
+    ("source_crm/cust_info/extract_900.csv", 12, "15,AW15," + '"' * 100_000 + ",Lee,S,F,2020-01-31"),
+    ("source_crm/cust_info/extract_900.csv", 13, "16,AW16," + '","' * 50_000),
     ("source_crm/sales_details/extract_900.csv", 1, "header"),
+    ("source_crm/sales_details/extract_900.csv", 6, "SO5,AB-1,5,20200101,20200301,,10,2,5\r\r"),
     ("source_crm/sales_details/extract_900.csv", 2, "SO1,AB-1,5,20200230,20200301,,10,2,5"),
     ("source_crm/sales_details/extract_900.csv", 3, "SO2,AB-1,5,20200101,20200301,,3000000000,2,5"),
     ("source_crm/sales_details/extract_900.csv", 4, "SO3,AB-1,5,2020-01-01,20200301,,10,2,5"),
@@ -126,11 +133,11 @@ def test_handmade_lines(spark):
 
 def test_handmade_expectations(spark):
     accepted, rejected = brute_force(HANDMADE)
-    assert sum(accepted["cust_info"].values()) == 2  # the quoted name and the CR line
+    assert sum(accepted["cust_info"].values()) == 5  # the quoted name, the CR line, the inch sign, the doubled quotes, the open quote
     assert (None, None) not in accepted["loc_a101"]
     assert ("AW-1", "   ") in accepted["loc_a101"]
     assert ("AW-2", "DE\r") in accepted["loc_a101"]
-    assert sum(rejected.values()) == 7
+    assert sum(rejected.values()) == 10
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -143,6 +150,7 @@ def test_extract_files(spark, folder):
     for entity, spec in ENTITIES.items():
         per_file = Counter(k[0].split("/")[1] for k in rejected.elements())
         assert counts[spec.table] == (sum(accepted[entity].values()), per_file[entity])
-    got = Counter(tuple(r) for r in bronze.bronze_crm_sales_details(spark, path).collect())
-    assert got == accepted["sales_details"]
+    for entity, spec in ENTITIES.items():
+        got = Counter(tuple(r) for r in getattr(bronze, f"bronze_{spec.table}")(spark, path).collect())
+        assert got == accepted[entity], entity
     assert Counter(tuple(r) for r in bronze.bronze_quarantine(spark, path).collect()) == rejected

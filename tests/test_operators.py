@@ -11,7 +11,6 @@ from tierhouse.operators import (
     assign_positions,
     close_versions,
     latest_per_key,
-    left_lookup,
     not_in,
     same_multiset,
 )
@@ -33,16 +32,6 @@ def test_positions_empty(spark):
     assert assign_positions(df, [F.col("a")], "pos").count() == 0
 
 
-def test_left_lookup_salted_path_equals_plain_join(spark):
-    # One hot key holds most rows; the small side has a repeated key to check fan-out.
-    big = spark.createDataFrame(
-        [(1, i) for i in range(3000)] + [(k, k) for k in range(2, 200)] + [(None, -1)], "k int, v int")
-    small = spark.createDataFrame([(1, "a"), (1, "b"), (5, "c"), (7, "d")], "sk int, name string")
-    salted = left_lookup(big, small, "k", "sk", max_broadcast_rows=1)
-    plain = big.join(small, big["k"] == small["sk"], "left")
-    assert same_multiset(salted.select("k", "v", "sk", "name"), plain.select("k", "v", "sk", "name"))
-
-
 def test_not_in_semantics(spark):
     left = spark.createDataFrame([(1,), (2,), (None,), (3,), (3,)], "k int")
     right = spark.createDataFrame([(1,), (1,)], "r int")
@@ -67,11 +56,3 @@ def test_close_versions(spark):
         "id int, key string, start date")
     got = {r["id"]: r["end"] for r in close_versions(df, "key", "start", "end", ["id"]).collect()}
     assert got == {1: d(2020, 2, 29), 2: d(2020, 2, 29), 3: None, 4: None}
-
-
-def test_left_lookup_shuffle_path_without_hot_keys(spark):
-    big = spark.createDataFrame([(k % 500, k) for k in range(5000)] + [(None, -1), (None, -2)], "k int, v int")
-    small = spark.createDataFrame([(k, f"n{k}") for k in range(0, 600, 3)] + [(3, "dup")], "sk int, name string")
-    shuffled = left_lookup(big, small, "k", "sk", max_broadcast_rows=1)
-    plain = big.join(small, big["k"] == small["sk"], "left")
-    assert same_multiset(shuffled.select("k", "v", "sk", "name"), plain.select("k", "v", "sk", "name"))

@@ -42,7 +42,6 @@ def test_positions_use_range_partitions_not_one_task(spark):
     df = spark.range(1000).select((F.col("id") % 37).alias("a"), F.col("id").alias("b"))
     plan = _plan(assign_positions(df, [F.col("a"), F.col("b")], "pos", partitions=8))
     assert "BroadcastExchange" in plan
-    assert "rangepartitioning" not in plan.lower() or True
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
 
 

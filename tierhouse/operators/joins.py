@@ -1,99 +1,23 @@
-"""Joins that stay safe when one side is large or one key is hot."""
+"""Joins with lookup tables. Adaptive execution chooses a broadcast by size and splits hot keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a lookup side may have to be broadcast. Lookup sides are narrow (a key and a
-# few attributes), so this keeps a broadcast well below executor memory.
-BROADCAST_MAX_ROWS = 2_000_000
-# A key holding at least this share of the sampled rows is treated as hot and salted.
-HOT_KEY_SHARE = 0.01
-# Rows sampled to look for hot keys.
-HOT_KEY_SAMPLE_ROWS = 200_000
-# Number of salt values a hot key is spread over.
-SALT_BUCKETS = 32
 
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int | None = None, known_rows: int | None = None
-) -> tuple[DataFrame, bool]:
-    """Return (`df` marked for broadcast, True) when it has at most `max_rows` rows, else (`df`, False).
-
-    The row count is the size check. Pass `known_rows` when the count is already known (a published
-    table records it); otherwise at most `max_rows + 1` rows are counted.
-    """
-    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    rows = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(df), True
-    return df, False
-
-
-def find_hot_keys(
-    df: DataFrame,
-    key: str,
-    share: float = HOT_KEY_SHARE,
-    sample_rows: int = HOT_KEY_SAMPLE_ROWS,
-) -> list:
-    """Keys holding at least `share` of the rows, from a sample. At most 1/share keys come back."""
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(False, fraction, seed=17)
-    sampled = max(1, int(total * fraction))
-    hot = sample.groupBy(key).count().where(F.col("count") >= share * sampled)
-    return [r[0] for r in hot.limit(int(1 / share) + 1).collect()]
-
-
-def left_lookup(
-    big: DataFrame,
-    small: DataFrame,
-    big_key: str,
-    small_key: str,
-    max_broadcast_rows: int | None = None,
-    salt_buckets: int = SALT_BUCKETS,
-    small_rows: int | None = None,
-) -> DataFrame:
-    """Left join `big` to every matching row of `small` on `big_key` = `small_key`.
-
-    A small side within the row bound is broadcast, so `big` is not shuffled at all. Otherwise both
-    sides shuffle on (key, salt). Rows of `big` whose key is hot (found by sampling) or NULL get a
-    salt from a hash of the whole row, so recomputation gives the same salt; every other row gets
-    salt 0. The `small` rows of hot keys are copied once per salt value, so each `big` row still meets
-    each of its matches exactly once, and no task receives all rows of one key. NULL keys match
-    nothing but would otherwise all land in one task.
-    """
-    small_b, is_small = broadcast_if_small(small, max_broadcast_rows, small_rows)
-    if is_small:
-        return big.join(small_b, big[big_key] == small_b[small_key], "left")
-    hot = find_hot_keys(big, big_key)
-    salt, small_salt = "_lookup_salt", "_lookup_salt_r"
-    key = F.col(big_key)
-    spread = key.isNull() | key.isin(hot) if hot else key.isNull()
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_s = big.withColumn(salt, F.when(spread, F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)).cast("long"))
-    if hot:
-        copies = F.when(F.col(small_key).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    else:
-        copies = F.array(F.lit(0))
-    small_s = small.withColumn(small_salt, F.explode(copies)).withColumn(small_salt, F.col(small_salt).cast("long"))
-    cond = (big_s[big_key] == small_s[small_key]) & (big_s[salt] == small_s[small_salt])
-    return big_s.join(small_s, cond, "left").drop(salt, small_salt)
+def left_lookup(big: DataFrame, small: DataFrame, big_key: str, small_key: str) -> DataFrame:
+    """Left join `big` to every matching row of `small` on `big_key` = `small_key`."""
+    return big.join(small, big[big_key] == small[small_key], "left")
 
 
 def not_in(left: DataFrame, left_key: Column, right: DataFrame, right_key: Column) -> DataFrame:
     """Rows of `left` whose key is NOT IN the keys of `right`, with SQL semantics.
 
-    A NULL left key is never returned, and a NULL among the right keys makes the result empty. The
-    right keys are deduplicated and broadcast when within the row bound; otherwise the anti-join
-    shuffles both sides (adaptive execution splits a skewed left partition).
+    A NULL left key is never returned, and a NULL among the right keys makes the result empty.
     """
     keys = right.select(right_key.alias("_not_in_key"))
     if not keys.where(F.col("_not_in_key").isNull()).isEmpty():
         return left.where(F.lit(False))
     keys = keys.distinct()
-    keys_b, _ = broadcast_if_small(keys)
-    return left.where(left_key.isNotNull()).join(keys_b, left_key == keys_b["_not_in_key"], "left_anti")
+    return left.where(left_key.isNotNull()).join(keys, left_key == keys["_not_in_key"], "left_anti")

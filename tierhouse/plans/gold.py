@@ -9,12 +9,13 @@ each sales line to its dimension rows once, carrying the attributes the reports
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions import master_gender
-from tierhouse.operators import assign_positions, broadcast_if_small, current_versions, left_lookup
+from tierhouse.operators import assign_positions, current_versions, left_lookup
 from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp
 from tierhouse.plans.silver import build_silver, read_bronze_tables
 from tierhouse.schemas import GOLD, SILVER
@@ -56,7 +57,6 @@ def dim_customers(cust: DataFrame, erp_cust: DataFrame, erp_loc: DataFrame) -> D
 def products_unkeyed(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Current silver product versions left-joined to their category (exact cat_id = id)."""
     cats = cat.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
-    cats, _ = broadcast_if_small(cats)
     cur = current_versions(prd, "prd_end_dt")
     return cur.join(cats, cur["cat_id"] == cats["_cat_id"], "left").select(
         F.col("prd_id").alias("product_id"),
@@ -79,19 +79,16 @@ def dim_products(prd: DataFrame, cat: DataFrame) -> DataFrame:
     return assign_positions(rows, order, "product_key")
 
 
-def _with_dimension_rows(sales, dim_c, dim_p, c_cols, p_cols, dim_rows=(None, None)) -> DataFrame:
+def _with_dimension_rows(sales, dim_c, dim_p, c_cols, p_cols) -> DataFrame:
     c = dim_c.select(F.col("customer_id").alias("_c_id"), *c_cols)
     p = dim_p.select(F.col("product_number").alias("_p_num"), *p_cols)
-    with_c = left_lookup(sales, c, "sls_cust_id", "_c_id", small_rows=dim_rows[0])
-    return left_lookup(with_c, p, "sls_prd_key", "_p_num", small_rows=dim_rows[1])
+    with_c = left_lookup(sales, c, "sls_cust_id", "_c_id")
+    return left_lookup(with_c, p, "sls_prd_key", "_p_num")
 
 
-def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, dim_rows=(None, None)) -> DataFrame:
-    """Each silver sales line with the surrogate keys of every matching dimension row (NULL when none).
-
-    `dim_rows` may give the dimensions' row counts when known, for the broadcast size check.
-    """
-    joined = _with_dimension_rows(sales, dim_c, dim_p, ["customer_key"], ["product_key"], dim_rows)
+def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
+    """Each silver sales line with the surrogate keys of every matching dimension row (NULL when none)."""
+    joined = _with_dimension_rows(sales, dim_c, dim_p, ["customer_key"], ["product_key"])
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "customer_key",
@@ -105,15 +102,15 @@ def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, dim_rows=(N
     )
 
 
-def flat_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, dim_rows=(None, None)) -> DataFrame:
-    """Each fact row with its customer and product attributes.
+def flat_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Each fact row with its customer and product attributes, and `more` columns of the customer.
 
     Joining the sales lines to the dimensions by natural key gives the same rows as building the fact
     and joining it back on the (unique) surrogate keys, with one join per dimension instead of two.
     """
-    c_cols = ["customer_id", "customer_number", "first_name", "last_name", "country", "gender"]
+    c_cols = ["customer_id", "customer_number", "first_name", "last_name", "country", "gender", *more]
     p_cols = ["product_id", "product_number", "product_name", "category", "subcategory", "product_line"]
-    joined = _with_dimension_rows(sales, dim_c, dim_p, c_cols, p_cols, dim_rows)
+    joined = _with_dimension_rows(sales, dim_c, dim_p, c_cols, p_cols)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_order_dt").alias("order_date"),
@@ -132,23 +129,25 @@ class Star:
 
     Silver tables are read from the warehouse when this run has published them (as the full refresh
     does); otherwise they are published first when `materialize_silver` is set (the checks read them
-    many times), or used as lazy plans over the bronze tables.
+    many times), or used as lazy plans over the bronze tables: `bronze`, or those of `folder`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: str | None,
         as_of: dt.date = DEFAULT_AS_OF,
         warehouse: Warehouse | None = None,
         run_id: str | None = None,
         materialize_silver: bool = False,
+        run_ts: dt.datetime | None = None,
+        bronze: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.warehouse = warehouse or Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
         self.run_id = run_id or new_run_id()
         self.materialize_silver = materialize_silver
-        self.silver = build_silver(read_bronze_tables(spark, folder), as_of, run_stamp(as_of))
+        self.silver = build_silver(bronze or read_bronze_tables(spark, folder), as_of, run_stamp(as_of, run_ts))
         self._cache: dict[str, DataFrame] = {}
 
     def _table(self, name: str, build) -> DataFrame:
@@ -171,12 +170,6 @@ class Star:
                 self._cache[key] = self.silver[name]
         return self._cache[key]
 
-    def dim_rows(self) -> tuple[int, int]:
-        """Row counts of both materialised dimensions, from their commits."""
-        self.dim_customers()
-        self.dim_products()
-        return self.warehouse.rows("gold", "dim_customers"), self.warehouse.rows("gold", "dim_products")
-
     def dim_customers(self) -> DataFrame:
         return self._table("dim_customers", lambda: dim_customers(
             self.silver_table("crm_cust_info"), self.silver_table("erp_cust_az12"), self.silver_table("erp_loc_a101")))
@@ -187,11 +180,11 @@ class Star:
 
     def fact_sales(self) -> DataFrame:
         return self._table("fact_sales", lambda: fact_sales(
-            self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products(), self.dim_rows()))
+            self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products()))
 
     def flat_plan(self) -> DataFrame:
         """The flat sales table as a plan over the materialised dimensions, not written."""
-        return flat_sales(self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products(), self.dim_rows())
+        return flat_sales(self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products())
 
     def flat_sales(self) -> DataFrame:
         return self._table("flat_sales", self.flat_plan)
@@ -236,8 +229,7 @@ def surrogate_key_product(spark: SparkSession, folder: str) -> DataFrame:
 def fact_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Job: matched, unmatched and fanned-out sales lines per dimension of the fact lookup.
 
-    fanned counts silver sales lines whose natural key matches more than one dimension row; the
-    repeated natural keys are few, so they are broadcast (behind the row bound) into a semi-join.
+    fanned counts silver sales lines whose natural key matches more than one dimension row.
     """
     star = Star(spark, folder)
     fact = star.fact_sales()
@@ -253,7 +245,6 @@ def fact_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
             F.count_if(F.col(key).isNull()).alias("unmatched"),
         )
         repeated = dim.groupBy(natural).count().where("count > 1").select(F.col(natural).alias("_k"))
-        repeated, _ = broadcast_if_small(repeated)
         fanned = sales.join(repeated, sales[sales_key] == repeated["_k"], "left_semi").agg(
             F.lit(dimension).alias("dimension"), F.count(F.lit(1)).alias("fanned")
         )

@@ -4,13 +4,14 @@ Input rows are (source_file, line_no, line): one physical line of an extract fil
 entity is the second segment of its path (`source_crm/cust_info/extract_000.csv` is `cust_info`).
 
 Rules for every entity: line 1 is the header and is skipped; one trailing carriage return is dropped;
-lines then empty are skipped. Fields split at commas outside double quotes; a quoted field loses its
-quotes (a doubled quote inside stands for one quote). An empty field is NULL. A line is accepted only
+lines then empty are skipped. Fields split at commas. A field wrapped in double quotes may hold commas
+and loses its quotes (a doubled quote inside stands for one quote); any other quote is plain text. An
+empty field is NULL. A line is accepted only
 when it has the entity's field count, every number parses within its type's range, every date is a
 real calendar date written yyyy-MM-dd, and no text field exceeds 50 characters. Text is kept as
 written. Rejected lines go to quarantine with their original text.
 
-All of this is built-in column expressions (regex split, `transform`, `try_cast`, `try_to_date`), so it
+All of this is built-in column expressions (one expression for the fields, `transform`, `try_cast`, `try_to_date`), so it
 runs in generated code on the executors and splits with the input files.
 """
 
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 # Longest text the bronze tables accept, in characters.
 TEXT_LIMIT = 50
 
-# Comma not inside a double-quoted field: an even number of quotes follows it to the end of the line.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INTEGER = "^-?[0-9]+$"
-_ISO_DATE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A comma and the field behind it: text in double quotes up to the next comma or the end, or else
+# everything before the next comma. Possessive, so that a line full of quotes takes no stack.
+_FIELD = r',(?:"[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+_INTEGER = r"^-?[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 @dataclass(frozen=True)
@@ -83,12 +85,13 @@ def _without_cr(line: Column) -> Column:
 
 def _unquote(f: Column) -> Column:
     inner = f.substr(F.lit(2), F.length(f) - 2)
-    return F.when(f.rlike('^".*"$') & (F.length(f) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
 
 
 def _split_fields(body: Column) -> Column:
-    """Fields of a line: split at unquoted commas, quotes removed, empty text as NULL."""
-    return F.transform(F.split(body, _FIELD_SPLIT, -1), lambda f: F.nullif(_unquote(f), F.lit("")))
+    """Fields of a line, without their quotes, and empty text as NULL."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), body), F.lit(_FIELD), F.lit(0))
+    return F.transform(fields, lambda f: F.nullif(_unquote(f.substr(F.lit(2), F.length(f))), F.lit("")))
 
 
 def parse_extracts(lines: DataFrame) -> DataFrame:
