@@ -7,11 +7,11 @@ A quality module turns every check into a table of findings.
 Packages:
     functions   Column expressions (code decoding, date decoding, amount repair, key cleaning).
     operators   DataFrame operators (latest row per key, version closing, dense positions,
-                skew-aware lookups, null-aware anti-joins, multiset comparison).
+                lookups, null-aware anti-joins, multiset comparison).
     sources     Input readers: the given tables and the raw CSV extract lines.
     sinks       Publishing tables atomically into a warehouse folder, with an audit log.
     plans       The layer builds, reports and checks, plus the end-to-end refresh.
-    streaming   Batch only; see its docstring.
+    llm         Preparing text corpora and chats for language-model training.
 """
 
 __all__ = ["functions", "operators", "sources", "sinks", "plans"]

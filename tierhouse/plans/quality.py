@@ -362,10 +362,6 @@ class Checks:
         return _union(parts)
 
 
-def _check(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return Checks(spark, folder).all()[name]
-
-
 def chk_pk_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Job: raw customer ids NULL or repeated, raw product ids repeated."""
     b = read_bronze_tables(spark, folder)

@@ -33,17 +33,32 @@ def refresh(
     warehouse: Warehouse,
     run_id: str,
     as_of: dt.date = DEFAULT_AS_OF,
+    run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Run bronze, silver and gold for the data of `folder`; one row per written table with its rows."""
+    """Run bronze, silver and gold for the data of `folder`; one row per written table with its rows.
+
+    Silver rows carry `run_ts`, or midnight of `as_of` if it is not given.
+    """
     load_bronze(spark, read_lines(spark, folder), warehouse, run_id)
-    load_silver(spark, read_bronze_tables(spark, folder), warehouse, run_id, as_of)
-    star = Star(spark, folder, as_of, warehouse=warehouse, run_id=run_id)
+    load_silver(spark, read_bronze_tables(spark, folder), warehouse, run_id, as_of, run_ts)
+    load_gold(Star(spark, folder, as_of, warehouse=warehouse, run_id=run_id, run_ts=run_ts))
+    written = [("bronze", t) for t in BRONZE] + [("silver", t) for t in SILVER_TABLES] + [("gold", t) for t in GOLD_TABLES]
+    return spark.createDataFrame(
+        [(layer, t, warehouse.rows(layer, t)) for layer, t in written],
+        "layer string, table_name string, rows bigint",
+    )
+
+
+def load_gold(star: Star) -> None:
+    """Publish the gold tables of a run, audit each, and let SQL users read them as `gold.<table>`."""
+    warehouse, run_id = star.warehouse, star.run_id
     start, started_at = time.monotonic(), dt.datetime.now()
     total = 0
     for name in GOLD_TABLES:
         t0, t0_at = time.monotonic(), dt.datetime.now()
         try:
             getattr(star, name)()
+            warehouse.name_in_sql("gold", name)
         except Exception as err:
             warehouse.record(run_id, "gold", name, None, time.monotonic() - t0, "failed", repr(err), t0_at)
             raise
@@ -51,11 +66,6 @@ def refresh(
         total += rows
         warehouse.record(run_id, "gold", name, rows, time.monotonic() - t0, "ok", None, t0_at)
     warehouse.record(run_id, "gold", None, total, time.monotonic() - start, "ok", None, started_at)
-    written = [("bronze", t) for t in BRONZE] + [("silver", t) for t in SILVER_TABLES] + [("gold", t) for t in GOLD_TABLES]
-    return spark.createDataFrame(
-        [(layer, t, warehouse.rows(layer, t)) for layer, t in written],
-        "layer string, table_name string, rows bigint",
-    )
 
 
 def _fresh(spark: SparkSession) -> Warehouse:

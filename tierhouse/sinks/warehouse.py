@@ -122,6 +122,12 @@ class Warehouse:
         schema = StructType.fromJson(json.loads(latest["schema_json"]))
         return self.spark.read.schema(schema).parquet(f"{self._table(layer, table)}/run={latest['run_id']}")
 
+    def name_in_sql(self, layer: str, table: str) -> None:
+        """Let SQL users of the session's catalog read the newest version as `<layer>.<table>`."""
+        path = f"{self._table(layer, table)}/run={self._latest_commit(layer, table)['run_id']}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS SELECT * FROM parquet.`{path}`")
+
     def rows(self, layer: str, table: str) -> int:
         """Row count of the newest published version, from its commit row."""
         latest = self._latest_commit(layer, table)

@@ -98,8 +98,10 @@ def parse_extracts(lines: DataFrame) -> DataFrame:
     """Split every data line into fields.
 
     Output: entity, source_file, line_no, line (original text), fields (array of NULL-or-text).
-    Headers and lines empty after dropping one carriage return are left out.
+    Headers and lines empty after dropping one carriage return are left out. Further columns of `lines`
+    are kept.
     """
+    more = [c for c in lines.columns if c not in ("source_file", "line_no", "line")]
     return (
         lines.where(F.col("line_no") != 1)
         .withColumn("_body", _without_cr(F.col("line")))
@@ -110,6 +112,7 @@ def parse_extracts(lines: DataFrame) -> DataFrame:
             "line_no",
             "line",
             _split_fields(F.col("_body")).alias("fields"),
+            *more,
         )
     )
 
@@ -138,10 +141,10 @@ def accepted(entity: Entity, fields: Column | None = None) -> Column:
     return ok
 
 
-def typed_rows(parsed: DataFrame, entity: Entity) -> DataFrame:
-    """Typed bronze rows of the accepted lines of `entity` in `parsed`."""
+def typed_rows(parsed: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed bronze rows of the accepted lines of `entity` in `parsed`, behind the columns `keep`."""
     cols = [_value(F.col("fields"), i, f)[0].alias(f.name) for i, f in enumerate(entity.fields)]
-    return parsed.where(accepted(entity)).select(*cols)
+    return parsed.where(accepted(entity)).select(*keep, *cols)
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
