@@ -2,39 +2,77 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
 import tempfile
 
+import pytest
+
 from tests.conftest import data_dir
+from tierhouse.operators import same_multiset
 from tierhouse.plans import refresh
-from tierhouse.plans.silver import read_bronze_tables
+from tierhouse.plans.bronze import load_bronze, read_lines
+from tierhouse.plans.silver import load_silver, nondate_cells, read_bronze_tables
+from tierhouse.schemas import BRONZE, GOLD, SILVER
 from tierhouse.sinks import Warehouse
 
 
-def test_refresh_restart_gives_same_tables(spark, monkeypatch):
-    folder = data_dir("sf0.001")
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    calls = {"n": 0}
+TABLES = [("bronze", t) for t in BRONZE] + [("silver", t) for t in SILVER] + [("gold", t) for t in refresh.GOLD_TABLES]
+
+
+def _warehouse(spark):
+    return Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def _stop_at(monkeypatch, table):
+    """Make publishing one table fail, as if the run had been stopped there (made up for the tests)."""
     original = Warehouse.publish
 
-    def stop_after_some(self, df, layer, table, run_id, schema=None):
-        calls["n"] += 1
-        if calls["n"] == 9:
-            raise RuntimeError("stopped")  # a made-up stop in the middle of the silver layer
-        return original(self, df, layer, table, run_id, schema)
-
-    monkeypatch.setattr(Warehouse, "publish", stop_after_some)
-    try:
-        refresh.refresh(spark, folder, wh, "run1")
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(Warehouse, "publish", original)
-    restarted = {(r["layer"], r["table_name"]): r["rows"] for r in refresh.refresh(spark, folder, wh, "run1").collect()}
-    clean = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    straight = {(r["layer"], r["table_name"]): r["rows"] for r in refresh.refresh(spark, folder, clean, "run1").collect()}
-    assert restarted == straight
-    assert len(straight) == 15
-    failed = wh.audit().where("status = 'failed'").count()
-    assert failed == 1
+    def publish(self, df, layer, name, run_id, schema=None):
+        if name == table:
+            raise RuntimeError("stopped")
+        return original(self, df, layer, name, run_id, schema)
+
+    monkeypatch.setattr(Warehouse, "publish", publish)
+
+
+def test_refresh_restart_gives_same_tables(spark, monkeypatch):
+    folder, wh, clean = data_dir("sf0.001"), _warehouse(spark), _warehouse(spark)
+    run = ("run1", dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 7, 30))
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        _stop_at(m, "crm_prd_info")
+        refresh.refresh(spark, folder, wh, *run)
+    restarted = refresh.refresh(spark, folder, wh, *run).collect()
+    assert sorted(restarted) == sorted(refresh.refresh(spark, folder, clean, *run).collect())
+    assert len(restarted) == 15
+    for layer, table in TABLES:
+        assert same_multiset(wh.read(layer, table), clean.read(layer, table)), table
+        if layer == "silver":
+            assert [r[0] for r in wh.read(layer, table).select("dwh_create_date").distinct().collect()] == [run[2]]
+    assert wh.audit().where("status = 'failed'").count() == 1
+    assert not os.listdir(f"{wh.root}/_staging")
+
+
+@pytest.mark.parametrize("table", ["_quarantine", "erp_px_cat_g1v2"])
+def test_failed_raw_load_is_audited_once(spark, monkeypatch, table):
+    wh = _warehouse(spark)
+    _stop_at(monkeypatch, table)
+    with pytest.raises(RuntimeError):
+        load_bronze(spark, read_lines(spark, data_dir("sf0.001")), wh, "r1")
+    assert [r["layer"] for r in wh.audit().where("status = 'failed'").collect()] == ["bronze"]
+    assert not os.listdir(f"{wh.root}/_staging")
+
+
+@pytest.mark.parametrize("table", ["crm_sales_details", "_nondate_cells"])
+def test_failed_silver_load_is_audited_once(spark, monkeypatch, table):
+    wh, bronze = _warehouse(spark), read_bronze_tables(spark, data_dir("sf0.001"))
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        _stop_at(m, table)
+        load_silver(spark, bronze, wh, "r1")
+    assert [r["layer"] for r in wh.audit().where("status = 'failed'").collect()] == ["silver"]
+    load_silver(spark, bronze, wh, "r1")
+    counted = wh.read("silver", "_nondate_cells")
+    assert sorted(counted.collect()) == sorted(nondate_cells(bronze["crm_sales_details"]).collect())
 
 
 def test_idempotent_and_audit(spark):
@@ -49,8 +87,6 @@ def test_idempotent_and_audit(spark):
 
 
 def test_table_schemas_match_declared(spark):
-    from tierhouse.schemas import BRONZE, GOLD, SILVER
-
     rows = refresh.table_schemas(spark, data_dir("sf0.001")).collect()
     want = []
     for layer, tables in (("bronze", BRONZE), ("silver", SILVER), ("gold", {k: GOLD[k] for k in refresh.GOLD_TABLES})):
@@ -60,10 +96,6 @@ def test_table_schemas_match_declared(spark):
 
 
 def test_strict_silver_load_refuses_nondates(spark):
-    import pytest
-
-    from tierhouse.plans.silver import load_silver
-
     folder = data_dir("sf0.001")
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), new=True)
     bronze = read_bronze_tables(spark, folder)

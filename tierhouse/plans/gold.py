@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.functions import master_gender
 from tierhouse.operators import assign_positions, current_versions, left_lookup
-from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp
+from tierhouse.plans.params import DEFAULT_AS_OF, run_times
 from tierhouse.plans.silver import build_silver, read_bronze_tables
 from tierhouse.schemas import GOLD, SILVER
 from tierhouse.session import new_run_id, shared_folder
@@ -130,13 +130,14 @@ class Star:
     Silver tables are read from the warehouse when this run has published them (as the full refresh
     does); otherwise they are published first when `materialize_silver` is set (the checks read them
     many times), or used as lazy plans over the bronze tables: `bronze`, or those of `folder`.
+    `as_of` and `run_ts` are today and now where neither is given.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str | None,
-        as_of: dt.date = DEFAULT_AS_OF,
+        as_of: dt.date | None = None,
         warehouse: Warehouse | None = None,
         run_id: str | None = None,
         materialize_silver: bool = False,
@@ -147,7 +148,7 @@ class Star:
         self.warehouse = warehouse or Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
         self.run_id = run_id or new_run_id()
         self.materialize_silver = materialize_silver
-        self.silver = build_silver(bronze or read_bronze_tables(spark, folder), as_of, run_stamp(as_of, run_ts))
+        self.silver = build_silver(bronze or read_bronze_tables(spark, folder), *run_times(as_of, run_ts))
         self._cache: dict[str, DataFrame] = {}
 
     def _table(self, name: str, build) -> DataFrame:
@@ -192,34 +193,34 @@ class Star:
 
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Job: build and materialise the customer dimension from the bronze tables of `folder`."""
-    return Star(spark, folder).dim_customers()
+    return Star(spark, folder, DEFAULT_AS_OF).dim_customers()
 
 
 def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Job: build and materialise the product dimension from the bronze tables of `folder`."""
-    return Star(spark, folder).dim_products()
+    return Star(spark, folder, DEFAULT_AS_OF).dim_products()
 
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Job: build the sales fact over materialised dimensions."""
-    return Star(spark, folder).fact_sales()
+    return Star(spark, folder, DEFAULT_AS_OF).fact_sales()
 
 
 def gold_flat_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Job: build and write the flat sales table."""
-    return Star(spark, folder).flat_sales()
+    return Star(spark, folder, DEFAULT_AS_OF).flat_sales()
 
 
 def surrogate_key_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Job: dense customer keys by ascending customer id over the silver customers."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     cust = star.silver_table("crm_cust_info").select(F.col("cst_id").alias("customer_id"))
     return assign_positions(cust, [F.col("customer_id").asc_nulls_first()], "customer_key").select("customer_id", "customer_key")
 
 
 def surrogate_key_product(spark: SparkSession, folder: str) -> DataFrame:
     """Job: dense product keys by product number over the current silver product versions."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     cur = current_versions(star.silver_table("crm_prd_info"), "prd_end_dt").select(
         F.col("prd_id").alias("product_id"), F.col("prd_key").alias("product_number"))
     order = [F.col("product_number").asc_nulls_first(), F.col("product_id").asc_nulls_first()]
@@ -231,7 +232,7 @@ def fact_key_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
     fanned counts silver sales lines whose natural key matches more than one dimension row.
     """
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     fact = star.fact_sales()
     sales = star.silver_table("crm_sales_details")
     parts = []

@@ -141,7 +141,7 @@ def location_cid_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 def gender_master_coalesce(spark: SparkSession, folder: str) -> DataFrame:
     """Job: the customer gender choice per (CRM, ERP) gender pair, over the clean tables."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     return gender_pairs(star.silver_table("crm_cust_info"), star.silver_table("erp_cust_az12"))
 
 

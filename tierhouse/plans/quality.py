@@ -1,8 +1,7 @@
 """Quality checks: each check returns its findings as a DataFrame, and the report counts them.
 
 Checks read bronze tables as given and silver and gold tables as materialised by one run. Counting
-checks are aggregations with map-side combining; orphan checks are null-aware anti-joins whose key side
-is broadcast only behind a row bound. No check collects findings to the driver; the report moves
+checks are aggregations with map-side combining; orphan checks are null-aware anti-joins. No check collects findings to the driver; the report moves
 only one count per check.
 """
 
@@ -27,12 +26,14 @@ from tierhouse.functions import (
 )
 from tierhouse.operators import left_lookup, not_in
 from tierhouse.plans.gold import Star
-from tierhouse.plans.params import DEFAULT_AS_OF
+from tierhouse.plans.params import DEFAULT_AS_OF, run_times
 from tierhouse.plans.silver import SALES_DATES, nondate_cells, read_bronze_tables
 from tierhouse.schemas import BRONZE
 
 # Earliest plausible birth date of a customer.
 EARLIEST_BIRTHDATE = dt.date(1924, 1, 1)
+# Longest text that a raw column may hold.
+MOST_CHARACTERS = 50
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -132,11 +133,11 @@ def _by_table(watch: list[tuple[str, str, str]]) -> dict[tuple[str, str], list[s
 
 
 def untrimmed(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
-    """Cells of the watched columns with leading or trailing spaces; one row per cell."""
+    """Cells of the watched columns of `tables` with leading or trailing spaces; one row per cell."""
     parts = [
         _cells(tables[(layer, table)], cols, is_untrimmed(F.col("value"))).select(
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "column_name", "value")
-        for (layer, table), cols in _by_table(UNTRIMMED_WATCH).items()
+        for (layer, table), cols in _by_table(UNTRIMMED_WATCH).items() if (layer, table) in tables
     ]
     return _union(parts)
 
@@ -181,11 +182,15 @@ def date_order_products(bronze_prd: DataFrame, silver_prd: DataFrame) -> DataFra
     ])
 
 
+def _ordered_late() -> Column:
+    late = (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
+    return F.coalesce(late, F.lit(False))
+
+
 def date_order_sales(bronze_sales: DataFrame, silver_sales: DataFrame) -> DataFrame:
     """Per layer, sales lines ordered after they shipped or fell due (both layers always present)."""
     def count(df: DataFrame, layer: str) -> DataFrame:
-        late = (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
-        return df.agg(F.lit(layer).alias("layer"), F.count_if(F.coalesce(late, F.lit(False))).alias("violations"))
+        return df.agg(F.lit(layer).alias("layer"), F.count_if(_ordered_late()).alias("violations"))
     return count(bronze_sales, "bronze").unionByName(count(silver_sales, "silver"))
 
 
@@ -246,19 +251,48 @@ def sales_repair_preview(silver_sales: DataFrame) -> DataFrame:
         repair_sales(s, q, p).alias("re_sales"), repair_price(s, q, p).alias("re_price"))
 
 
-def text_length(bronze: dict[str, DataFrame], limit: int = 50) -> DataFrame:
+def _text_columns(table: str) -> list[str]:
+    return [f.name for f in BRONZE[table] if f.dataType.simpleString() == "string"]
+
+
+def text_length(bronze: dict[str, DataFrame], limit: int = MOST_CHARACTERS) -> DataFrame:
     """Distinct raw text values over `limit` characters, per table and column, with cell counts."""
     parts = []
-    for table, schema in BRONZE.items():
-        text_cols = [f.name for f in schema if f.dataType.simpleString() == "string"]
+    for table, df in bronze.items():
         parts.append(
-            _cells(bronze[table], text_cols, over_length(F.col("value"), limit))
+            _cells(df, _text_columns(table), over_length(F.col("value"), limit))
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(table).alias("table_name"), "column_name", "value", "rows")
         )
     return _union(parts)
 
 
+def raw_sales_violations(bronze_sales: DataFrame) -> DataFrame:
+    """Violations (check_name, violations) of all checks that look at one raw sales line, in one pass.
+
+    What a line violates is counted per check, column and value before it is shuffled. Two of the checks
+    report distinct values, the others cells or lines.
+    """
+    def violation(check: str, column: str, bad: Column) -> Column:
+        return F.when(bad, F.struct(
+            F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")))
+
+    watched = _by_table(UNTRIMMED_WATCH)[("bronze", "crm_sales_details")]
+    found = F.array(
+        *[violation("chk_invalid_yyyymmdd", c, is_out_of_range_yyyymmdd(F.col(c))) for c in SALES_DATES],
+        *[violation("chk_text_length", c, over_length(F.col(c), MOST_CHARACTERS)) for c in _text_columns("crm_sales_details")],
+        *[violation("chk_nondate_yyyymmdd", c, is_nondate_yyyymmdd(F.col(c))) for c in SALES_DATES],
+        *[violation("chk_untrimmed", c, is_untrimmed(F.col(c))) for c in watched],
+        violation("chk_date_order_sales_bronze", "sls_order_dt", _ordered_late()),
+    )
+    values = (
+        bronze_sales.select(F.explode(F.array_compact(found)).alias("found"))
+        .groupBy("found.check_name", "found.column_name", "found.value").agg(F.count(F.lit(1)).alias("rows"))
+    )
+    distinct = F.col("check_name").isin("chk_invalid_yyyymmdd", "chk_text_length")
+    return values.groupBy("check_name").agg(F.sum(F.when(distinct, 1).otherwise(F.col("rows"))).alias("violations"))
+
+
 CUSTOMER_COLUMNS = list(BRONZE["crm_cust_info"].names)
 
 
@@ -296,13 +330,24 @@ def erp_key_conflicts(silver_az: DataFrame, silver_loc: DataFrame) -> DataFrame:
 
 
 class Checks:
-    """All checks over one run: bronze tables as given, silver and gold materialised once."""
+    """All checks over one run: bronze tables as given, silver and gold built from them.
+
+    `materialize_silver` writes each silver table before its first use. That pays off when many checks
+    read it; a single check reads it as a plan. `as_of` and `run_ts` are today and now where neither is given.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        as_of: dt.date | None = None,
+        materialize_silver: bool = False,
+        run_ts: dt.datetime | None = None,
+    ):
         self.spark = spark
-        self.as_of = as_of
+        self.as_of, run_ts = run_times(as_of, run_ts)
         self.bronze = read_bronze_tables(spark, folder)
-        self.star = Star(spark, folder, as_of, materialize_silver=True)
+        self.star = Star(spark, folder, self.as_of, materialize_silver=materialize_silver, run_ts=run_ts)
 
     def silver(self, name: str) -> DataFrame:
         return self.star.silver_table(name)
@@ -314,7 +359,7 @@ class Checks:
         }
 
     def all(self) -> dict[str, DataFrame]:
-        """Every check by name, as lazy DataFrames over the materialised layers."""
+        """Every check by name, as lazy DataFrames."""
         b, s = self.bronze, self.silver
         dim_c, dim_p = self.star.dim_customers(), self.star.dim_products()
         return {
@@ -342,24 +387,25 @@ class Checks:
     def report(self) -> DataFrame:
         """One row per check with its violation count.
 
-        All counts form one plan (a union of single-row aggregates), so the scans of every check run
-        as stages of a single job instead of one job per check.
+        All counts form one plan, so the scans of every check run as stages of a single job instead of one
+        job per check. The checks that look at one raw sales line share a pass.
         """
+        checks, sales = self.all(), self.bronze["crm_sales_details"]
+        del checks["chk_invalid_yyyymmdd"]
+        watched = self._tables(UNTRIMMED_WATCH)
+        del watched[("bronze", "crm_sales_details")]
+        checks["chk_untrimmed"] = untrimmed(watched)
+        checks["chk_text_length"] = text_length({t: df for t, df in self.bronze.items() if t != "crm_sales_details"})
+        clean_late = self.silver("crm_sales_details").agg(F.count_if(_ordered_late()).alias("violations"))
+        none = self.spark.range(1).select(
+            F.explode(F.array(*map(F.lit, ["chk_invalid_yyyymmdd", "chk_nondate_yyyymmdd", "chk_date_order_sales_bronze"])))
+            .alias("check_name"), F.lit(0).cast("bigint").alias("violations"))
         parts = [
             df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
-            for name, df in self.all().items()
+            for name, df in checks.items()
         ]
-        parts.append(
-            nondate_cells(self.bronze["crm_sales_details"]).agg(
-                F.lit("chk_nondate_yyyymmdd").alias("check_name"),
-                F.coalesce(F.sum("cells"), F.lit(0)).cast("bigint").alias("violations"))
-        )
-        parts.append(
-            date_order_sales(self.bronze["crm_sales_details"], self.silver("crm_sales_details")).select(
-                F.concat(F.lit("chk_date_order_sales_"), F.col("layer")).alias("check_name"),
-                F.col("violations").cast("bigint"))
-        )
-        return _union(parts)
+        parts += [raw_sales_violations(sales), clean_late.select(F.lit("chk_date_order_sales_silver").alias("check_name"), "violations"), none]
+        return _union(parts).groupBy("check_name").agg(F.sum("violations").alias("violations"))
 
 
 def chk_pk_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,61 +416,61 @@ def chk_pk_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 def chk_pk_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Job: clean customer and product ids NULL or repeated."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     return pk_silver(star.silver_table("crm_cust_info"), star.silver_table("crm_prd_info"))
 
 
 def chk_pk_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Job: repeated dimension surrogate keys."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     return pk_gold(star.dim_customers(), star.dim_products())
 
 
 def chk_natural_key_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Job: repeated dimension natural keys."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     return natural_key_gold(star.dim_customers(), star.dim_products())
 
 
 def chk_fact_connectivity(spark: SparkSession, folder: str) -> DataFrame:
     """Job: fact rows connected to no customer or no product."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     return fact_connectivity(star.fact_sales(), star.dim_customers(), star.dim_products())
 
 
 def chk_untrimmed(spark: SparkSession, folder: str) -> DataFrame:
     """Job: watched text cells with leading or trailing spaces, raw and clean."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF)
     return untrimmed(c._tables(UNTRIMMED_WATCH))
 
 
 def domain_values_job(spark: SparkSession, folder: str) -> DataFrame:
     """Job: distinct values of code and category columns with counts, raw and clean."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF)
     return domain_values(c._tables(DOMAIN_COLUMNS))
 
 
 def chk_value_range_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Job: product versions with negative or missing cost, raw and clean."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF)
     return value_range_cost(c.bronze["crm_prd_info"], c.silver("crm_prd_info"))
 
 
 def chk_birthdate_range(spark: SparkSession, folder: str) -> DataFrame:
     """Job: future raw birth dates and implausible clean ones."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF)
     return birthdate_range(c.bronze["erp_cust_az12"], c.silver("erp_cust_az12"), c.as_of)
 
 
 def chk_date_order_products(spark: SparkSession, folder: str) -> DataFrame:
     """Job: product versions ending before they start, raw and clean."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF)
     return date_order_products(c.bronze["crm_prd_info"], c.silver("crm_prd_info"))
 
 
 def chk_date_order_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Job: per layer, sales lines ordered after shipping or due date."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF)
     return date_order_sales(c.bronze["crm_sales_details"], c.silver("crm_sales_details"))
 
 
@@ -440,13 +486,13 @@ def chk_nondate_yyyymmdd(spark: SparkSession, folder: str) -> DataFrame:
 
 def chk_orphan_sales_product(spark: SparkSession, folder: str) -> DataFrame:
     """Job: raw sales lines whose product key matches no clean product."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF)
     return orphan_sales_product(c.bronze["crm_sales_details"], c.silver("crm_prd_info"))
 
 
 def chk_orphan_sales_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Job: raw sales lines whose customer id matches no clean customer."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF)
     return orphan_sales_customer(c.bronze["crm_sales_details"], c.silver("crm_cust_info"))
 
 
@@ -464,18 +510,18 @@ def chk_orphan_erp_loc(spark: SparkSession, folder: str) -> DataFrame:
 
 def chk_orphan_category(spark: SparkSession, folder: str) -> DataFrame:
     """Job: category ids no clean product uses."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF)
     return orphan_category(c.bronze["erp_px_cat_g1v2"], c.silver("crm_prd_info"))
 
 
 def chk_sales_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Job: distinct inconsistent clean amount triples."""
-    return sales_consistency(Star(spark, folder).silver_table("crm_sales_details"))
+    return sales_consistency(Star(spark, folder, DEFAULT_AS_OF).silver_table("crm_sales_details"))
 
 
 def sales_repair_preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """Job: inconsistent clean sales lines with the values the repair rules would give them."""
-    return sales_repair_preview(Star(spark, folder).silver_table("crm_sales_details"))
+    return sales_repair_preview(Star(spark, folder, DEFAULT_AS_OF).silver_table("crm_sales_details"))
 
 
 def chk_text_length(spark: SparkSession, folder: str) -> DataFrame:
@@ -490,13 +536,13 @@ def chk_latest_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 def chk_erp_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Job: cleaned ERP customer numbers occurring in several rows."""
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     return erp_key_conflicts(star.silver_table("erp_cust_az12"), star.silver_table("erp_loc_a101"))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Job: one row per check with its violation count, written as a table."""
-    c = Checks(spark, folder)
+    c = Checks(spark, folder, DEFAULT_AS_OF, materialize_silver=True)
     report = c.report()
     c.star.warehouse.publish(report, "gold", "quality_report", c.star.run_id)
     return c.star.warehouse.read("gold", "quality_report")

@@ -9,7 +9,6 @@ again ends with the same tables as an uninterrupted one.
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from tierhouse.operators import same_multiset
 from tierhouse.plans.bronze import load_bronze, read_lines
 from tierhouse.plans.gold import Star
-from tierhouse.plans.params import DEFAULT_AS_OF
+from tierhouse.plans.params import DEFAULT_AS_OF, run_times
 from tierhouse.plans.silver import TABLES as SILVER_TABLES
 from tierhouse.plans.silver import load_silver, read_bronze_tables
 from tierhouse.schemas import BRONZE
@@ -32,13 +31,15 @@ def refresh(
     folder: str,
     warehouse: Warehouse,
     run_id: str,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
     """Run bronze, silver and gold for the data of `folder`; one row per written table with its rows.
 
-    Silver rows carry `run_ts`, or midnight of `as_of` if it is not given.
+    The run's date is today and silver rows carry the present time, unless `as_of` and `run_ts` say
+    otherwise (`as_of` alone stamps its midnight). Give both again to restart a run.
     """
+    as_of, run_ts = run_times(as_of, run_ts)
     load_bronze(spark, read_lines(spark, folder), warehouse, run_id)
     load_silver(spark, read_bronze_tables(spark, folder), warehouse, run_id, as_of, run_ts)
     load_gold(Star(spark, folder, as_of, warehouse=warehouse, run_id=run_id, run_ts=run_ts))
@@ -52,20 +53,13 @@ def refresh(
 def load_gold(star: Star) -> None:
     """Publish the gold tables of a run, audit each, and let SQL users read them as `gold.<table>`."""
     warehouse, run_id = star.warehouse, star.run_id
-    start, started_at = time.monotonic(), dt.datetime.now()
-    total = 0
-    for name in GOLD_TABLES:
-        t0, t0_at = time.monotonic(), dt.datetime.now()
-        try:
-            getattr(star, name)()
-            warehouse.name_in_sql("gold", name)
-        except Exception as err:
-            warehouse.record(run_id, "gold", name, None, time.monotonic() - t0, "failed", repr(err), t0_at)
-            raise
-        rows = warehouse.rows("gold", name)
-        total += rows
-        warehouse.record(run_id, "gold", name, rows, time.monotonic() - t0, "ok", None, t0_at)
-    warehouse.record(run_id, "gold", None, total, time.monotonic() - start, "ok", None, started_at)
+    with warehouse.audited(run_id, "gold") as layer:
+        for name in GOLD_TABLES:
+            with warehouse.audited(run_id, "gold", name) as load:
+                getattr(star, name)()
+                warehouse.name_in_sql("gold", name)
+                load.rows = warehouse.rows("gold", name)
+        layer.rows = sum(warehouse.rows("gold", name) for name in GOLD_TABLES)
 
 
 def _fresh(spark: SparkSession) -> Warehouse:
@@ -74,14 +68,14 @@ def _fresh(spark: SparkSession) -> Warehouse:
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Job: one full run into a fresh warehouse; rows per layer and table."""
-    return refresh(spark, folder, _fresh(spark), new_run_id())
+    return refresh(spark, folder, _fresh(spark), new_run_id(), DEFAULT_AS_OF)
 
 
 def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Job: after the bronze and silver loads, the audit's rows per table and per layer."""
     wh, run_id = _fresh(spark), new_run_id()
     load_bronze(spark, read_lines(spark, folder), wh, run_id)
-    load_silver(spark, read_bronze_tables(spark, folder), wh, run_id)
+    load_silver(spark, read_bronze_tables(spark, folder), wh, run_id, DEFAULT_AS_OF)
     return wh.audit().where(F.col("run_id") == run_id).select("layer", "table_name", "rows", "status")
 
 
@@ -92,7 +86,7 @@ def full_refresh_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     snapshots: dict[str, dict[tuple[str, str], DataFrame]] = {}
     for run_id in (first, second):
         load_bronze(spark, read_lines(spark, folder), wh, run_id)
-        load_silver(spark, read_bronze_tables(spark, folder), wh, run_id)
+        load_silver(spark, read_bronze_tables(spark, folder), wh, run_id, DEFAULT_AS_OF)
         snapshots[run_id] = {
             (layer, t): wh.read(layer, t)
             for layer, tables in (("bronze", list(BRONZE)), ("silver", SILVER_TABLES))
@@ -109,11 +103,10 @@ def full_refresh_idempotent(spark: SparkSession, folder: str) -> DataFrame:
 def table_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Job: after one full run, the columns of every written table with position and Spark type."""
     wh, run_id = _fresh(spark), new_run_id()
-    refresh(spark, folder, wh, run_id)
+    refresh(spark, folder, wh, run_id, DEFAULT_AS_OF)
     rows = []
     for layer, tables in (("bronze", list(BRONZE)), ("silver", SILVER_TABLES), ("gold", GOLD_TABLES)):
         for t in tables:
             for i, field in enumerate(wh.read(layer, t).schema, start=1):
                 rows.append((layer, t, field.name, i, field.dataType.simpleString()))
     return spark.createDataFrame(rows, "layer string, table_name string, column_name string, position int, data_type string")
-

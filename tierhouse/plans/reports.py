@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tierhouse.plans.gold import Star
+from tierhouse.plans.params import DEFAULT_AS_OF
 
 
 def _sum(c: str) -> F.Column:
@@ -83,7 +84,7 @@ def category_country(flat: DataFrame) -> DataFrame:
 
 
 def _report(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
-    star = Star(spark, folder)
+    star = Star(spark, folder, DEFAULT_AS_OF)
     df = build(star.flat_plan())
     star.warehouse.publish(df, "gold", name, star.run_id)
     return star.warehouse.read("gold", name)

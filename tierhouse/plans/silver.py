@@ -8,7 +8,6 @@ the other four are single map stages.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,7 +30,7 @@ from tierhouse.functions import (
     trim_spaces,
 )
 from tierhouse.operators import close_versions, latest_per_key
-from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp
+from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp, run_times
 from tierhouse.schemas import BRONZE, SILVER
 from tierhouse.session import new_run_id, shared_folder
 from tierhouse.sinks import Warehouse
@@ -157,57 +156,62 @@ def nondate_cells(bronze_sales: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(SALES_DATES)}, {stacked}) as (column_name, cells)")
 
 
+def publish_sales(warehouse: Warehouse, bronze_sales: DataFrame, run_id: str, run_ts: dt.datetime) -> None:
+    """Publish the clean sales lines and, as `silver._nondate_cells`, the counts of `nondate_cells`.
+
+    The tasks that write the lines also count, so the raw lines are read once.
+    """
+    counted = Observation()
+    counts = [F.count_if(is_nondate_yyyymmdd(F.col(c))).alias(c) for c in SALES_DATES]
+    clean = clean_sales(bronze_sales.observe(counted, *counts), run_ts)
+    warehouse.publish(clean, "silver", "crm_sales_details", run_id, SILVER["crm_sales_details"])
+    cells = [(c, int(counted.get[c])) for c in SALES_DATES]
+    warehouse.publish(
+        warehouse.spark.createDataFrame(cells, "column_name string, cells bigint"), "silver", "_nondate_cells", run_id)
+
+
 def load_silver(
     spark: SparkSession,
     bronze: Mapping[str, DataFrame],
     warehouse: Warehouse,
     run_id: str,
-    as_of: dt.date = DEFAULT_AS_OF,
+    as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Build and publish the six silver tables; audit each table and the layer.
 
-    Sales dates that look like yyyymmdd but are no calendar date become NULL and are counted. With
-    `strict=True` such a date fails the load instead (before any table is written).
+    Birth dates after `as_of` (today, if not given) become NULL. Sales dates that look like yyyymmdd but
+    are no calendar date become NULL and are counted in `silver._nondate_cells`. With `strict=True` such a
+    date fails the load instead (before any table is written).
 
     Returns one row per table: table_name, rows_read, rows_written. Tables this run already published
-    (a restart) are not written again. The count of non-date yyyymmdd cells is published with the load
-    as `silver._nondate_cells`. On failure a 'failed' audit row is recorded and the error re-raised;
-    the tables of earlier runs stay readable.
+    (a restart) are not written again. On failure a 'failed' audit row is recorded and the error
+    re-raised; the tables of earlier runs stay readable.
     """
-    stamp = run_stamp(as_of, run_ts)
-    if strict:
-        bad = nondate_cells(bronze["crm_sales_details"]).where(F.col("cells") > 0).collect()
-        if bad:
-            err = ValueError(f"sales dates that are no calendar date: {[tuple(r) for r in bad]}")
-            warehouse.record(run_id, "silver", "crm_sales_details", None, 0.0, "failed", repr(err))
-            raise err
-    observed, read_counts = {}, {}
-    for name, df in bronze.items():
-        read_counts[name] = Observation(f"read_{name}_{run_id}")
-        observed[name] = df.observe(read_counts[name], F.count(F.lit(1)).alias("rows"))
-    silver = build_silver(observed, as_of, stamp)
-    out = []
-    layer_start, layer_started_at, total = time.monotonic(), dt.datetime.now(), 0
-    for name in TABLES:
-        start, started_at = time.monotonic(), dt.datetime.now()
-        try:
-            if warehouse.is_committed("silver", name, run_id):
-                rows_read = bronze[name].count()
-            else:
-                warehouse.publish(silver[name], "silver", name, run_id, SILVER[name])
-                rows_read = int(read_counts[name].get["rows"])
-            written = warehouse.rows("silver", name)
-        except Exception as err:
-            warehouse.record(run_id, "silver", name, None, time.monotonic() - start, "failed", repr(err), started_at)
-            raise
-        warehouse.record(run_id, "silver", name, written, time.monotonic() - start, "ok", None, started_at)
-        out.append((name, rows_read, written))
-        total += written
-    if not warehouse.is_committed("silver", "_nondate_cells", run_id):
-        warehouse.publish(nondate_cells(bronze["crm_sales_details"]), "silver", "_nondate_cells", run_id)
-    warehouse.record(run_id, "silver", None, total, time.monotonic() - layer_start, "ok", None, layer_started_at)
+    as_of, stamp = run_times(as_of, run_ts)
+    sales, out = bronze["crm_sales_details"], []
+    with warehouse.audited(run_id, "silver") as layer:
+        if strict:
+            with warehouse.audited(run_id, "silver", "_nondate_cells") as load:
+                bad = nondate_cells(sales).where(F.col("cells") > 0).collect()
+                if bad:
+                    raise ValueError(f"sales dates that are no calendar date: {[tuple(r) for r in bad]}")
+                load.rows = len(SALES_DATES)
+        silver = build_silver(bronze, as_of, stamp)
+        for name in TABLES:
+            with warehouse.audited(run_id, "silver", name) as load:
+                if not warehouse.is_committed("silver", name, run_id):
+                    if name == "crm_sales_details":
+                        publish_sales(warehouse, sales, run_id, stamp)
+                    else:
+                        warehouse.publish(silver[name], "silver", name, run_id, SILVER[name])
+                load.rows = warehouse.rows("silver", name)
+                out.append((name, bronze[name].count(), load.rows))
+        if not warehouse.is_committed("silver", "_nondate_cells", run_id):
+            # An earlier start of this run stopped between the sales lines and their counts.
+            warehouse.publish(nondate_cells(sales), "silver", "_nondate_cells", run_id)
+        layer.rows = sum(written for _, _, written in out)
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
 
 
@@ -235,8 +239,10 @@ def silver_crm_prd_info(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_crm_sales_details(spark: SparkSession, folder: str) -> DataFrame:
-    """Job: clean CRM sales lines of `folder` and publish the silver table."""
-    return _publish_one(spark, "crm_sales_details", clean_sales(read_bronze(spark, folder, "crm_sales_details"), run_stamp(DEFAULT_AS_OF)))
+    """Job: clean CRM sales lines of `folder` and publish the silver table, with counts of dates that are none."""
+    wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
+    publish_sales(wh, read_bronze(spark, folder, "crm_sales_details"), new_run_id(), run_stamp(DEFAULT_AS_OF))
+    return wh.read("silver", "crm_sales_details")
 
 
 def silver_erp_cust_az12(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,13 +264,13 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, folder: str) -> DataFrame:
 def load_silver_job(spark: SparkSession, folder: str) -> DataFrame:
     """Job: the whole cleansing load of `folder` into a fresh warehouse; rows read and written per table."""
     wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
-    return load_silver(spark, read_bronze_tables(spark, folder), wh, new_run_id())
+    return load_silver(spark, read_bronze_tables(spark, folder), wh, new_run_id(), DEFAULT_AS_OF)
 
 
 def silver_load_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Job: after one silver load, the number of distinct load stamps per table and the stamp itself."""
     wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
-    load_silver(spark, read_bronze_tables(spark, folder), wh, new_run_id())
+    load_silver(spark, read_bronze_tables(spark, folder), wh, new_run_id(), DEFAULT_AS_OF)
     parts = [
         wh.read("silver", name).agg(
             F.lit(name).alias("table_name"),

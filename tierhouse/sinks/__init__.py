@@ -1,5 +1,6 @@
 """Publishing tables into a warehouse folder."""
 
+from tierhouse.sinks.staging import staged
 from tierhouse.sinks.warehouse import SchemaMismatch, Warehouse
 
-__all__ = ["SchemaMismatch", "Warehouse"]
+__all__ = ["SchemaMismatch", "Warehouse", "staged"]

@@ -19,6 +19,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +67,7 @@ class Warehouse:
         self._known: dict[tuple[str, str], dict] = {}
         self._loaded = new
         self._pending: list[tuple] = []
+        self._audited_error: Exception | None = None
 
     def _table(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -98,7 +102,7 @@ class Warehouse:
         if schema is not None:
             _check_schema(df, schema, f"{layer}.{table}")
         path = f"{self._table(layer, table)}/run={run_id}"
-        counted = Observation(f"rows_{layer}_{table}_{run_id}")
+        counted = Observation()
         self.spark.sparkContext.setJobDescription(f"publish {layer}.{table}")
         try:
             df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
@@ -153,6 +157,23 @@ class Warehouse:
         if table is None or status != "ok":
             self.flush_audit()
 
+    @contextmanager
+    def audited(self, run_id: str, layer: str, table: str | None = None) -> Iterator[SimpleNamespace]:
+        """Audit the load of a table, or of a layer: the block sets `rows` of what it is given.
+
+        An error is recorded as a failed load and raised again. One that passes through the load of a table
+        and then that of its layer is recorded once, for the table.
+        """
+        start, started_at, load = time.monotonic(), dt.datetime.now(), SimpleNamespace(rows=None)
+        try:
+            yield load
+        except Exception as err:
+            if err is not self._audited_error:
+                self._audited_error = err
+                self.record(run_id, layer, table, None, time.monotonic() - start, "failed", repr(err), started_at)
+            raise
+        self.record(run_id, layer, table, load.rows, time.monotonic() - start, "ok", None, started_at)
+
     def flush_audit(self) -> None:
         """Append the audit rows recorded since the last flush."""
         if not self._pending:
