@@ -1,8 +1,8 @@
 """Quality checks: each check returns its findings as a DataFrame, and the report counts them.
 
-Checks read bronze tables as given and silver and gold tables as materialised by one run. Counting
-checks are aggregations with map-side combining; orphan checks are null-aware anti-joins. No check collects findings to the driver; the report moves
-only one count per check.
+Checks read bronze tables as given and the silver and gold tables built from them. Counting checks are
+aggregations with map-side combining; orphan checks are null-aware anti-joins. No check collects findings
+to the driver.
 """
 
 from __future__ import annotations
@@ -404,7 +404,11 @@ class Checks:
             df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
             for name, df in checks.items()
         ]
-        parts += [raw_sales_violations(sales), clean_late.select(F.lit("chk_date_order_sales_silver").alias("check_name"), "violations"), none]
+        parts += [
+            raw_sales_violations(sales),
+            clean_late.select(F.lit("chk_date_order_sales_silver").alias("check_name"), "violations"),
+            none,
+        ]
         return _union(parts).groupBy("check_name").agg(F.sum("violations").alias("violations"))
 
 
