@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import random
 
-from tests.llm.rows import ODD, documents, given
-from tierhouse.llm.toxicity import FUZZY_LENGTH, FuzzyTrie, held_out, score_toxicity
+from tests.llm.rows import ODD, altered, documents, given, prose
+from tierhouse.llm.toxicity import FUZZY_LENGTH, FuzzyTrie, held_out, score_toxicity, without_copies
 
 
 def distance(a, b):
@@ -41,6 +41,15 @@ def test_held_out_accuracy(spark):
     assert min(right) > 0.9, right
 
 
+def test_only_one_of_near_copies_teaches_terms(spark):
+    apart = [(i, prose(200, i)) for i in range(1, 31)]
+    copies = [(100 + i, altered(apart[0][1], 2, i)) for i in range(60)]
+    left = [r["doc_id"] for r in without_copies(documents(spark, apart + copies)).collect()]
+    assert sorted(left) == list(range(1, 31))
+    texts = [r["doc_id"] for r in without_copies(documents(spark, [(1, None), (2, ""), (3, " ")])).collect()]
+    assert sorted(texts) == [1, 2, 3]
+
+
 def test_odd_rows(spark):
     labels = spark.createDataFrame([(900, 0, 1), (903, 1, None), (None, 0, 0)], "doc_id long, quality int, toxic int")
     rows = score_toxicity(documents(spark, ODD), labels).collect()

@@ -1,7 +1,8 @@
 """Toxicity scores from a learned lexicon that also catches misspelled terms.
 
 1. The lexicon is learned from labelled documents: words and word stems that toxic documents have far
-   more often than others.
+   more often than others. Of near copies only one counts, or the harmless words of one toxic text would
+   look like terms that many have in common.
 2. The lexicon is a trie. Running a word through the trie together with a Levenshtein automaton finds the
    terms that the word starts with, exactly or with one wrong, missing or extra character. The combined
    states are worked out when a word first needs them.
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tierhouse.llm.frames import settle, whole_text
 from tierhouse.llm.logistic import Logistic, fit_logistic
+from tierhouse.llm.shingles import Shingler, scramble
 from tierhouse.sources.tables import read_table
 
 STEM_LENGTHS = range(4, 10)
@@ -32,6 +34,8 @@ FUZZY_LENGTH = 5
 # Words and automaton states that a task remembers before it starts anew.
 REMEMBERED = 500_000
 WINDOW_CHARS = 60
+# Pairs of smallest shingle hashes by which near copies find each other: 8 miss 1 in 900 at similarity 0.75.
+COPY_KEYS = 8
 
 _WORD = re.compile(r"\w+")
 _QUOTES = re.compile("[\"“”„«»]")
@@ -130,6 +134,33 @@ def _features(text: str, trie: FuzzyTrie) -> tuple[float, ...]:
     return tuple(float(np.log1p(x)) for x in (counts["abuse"], counts["misspelled"], counts["quoted"], share))
 
 
+def _copy_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keys of which near copies share at least one. A text without words has none."""
+    shingler, salts = Shingler(), scramble(np.arange(1, 2 * COPY_KEYS + 1, dtype=np.uint64))
+
+    def keys(text: str) -> np.ndarray:
+        shingles = shingler(text)
+        if not len(shingles):
+            return np.empty(0, dtype=np.int64)
+        one, two = np.array([scramble(shingles ^ salt).min() for salt in salts]).reshape(2, COPY_KEYS)
+        return scramble(one ^ scramble(two)).view(np.int64)
+
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "keys": [keys(t) for t in batch["text"]]})
+
+
+def without_copies(texts: DataFrame) -> DataFrame:
+    """`texts` (doc_id, text, ...) without documents that share a key with one of smaller id."""
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    keyed = settle(
+        texts.select("doc_id", whole_text("text").alias("text")).mapInPandas(_copy_keys, f"doc_id {id_type}, keys array<long>")
+        .select("doc_id", F.explode("keys").alias("key"))
+    )
+    first = keyed.groupBy("key").agg(F.min("doc_id").alias("first"))
+    copies = keyed.join(first, "key").where(F.col("doc_id") > F.col("first")).select("doc_id").distinct()
+    return texts.join(copies, "doc_id", "left_anti")
+
+
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Documents with each word stem, toxic and other, summed over a batch."""
     for batch in batches:
@@ -206,7 +237,7 @@ def score_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     )
     bodies = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
-    labelled = settle(bodies.join(F.broadcast(known), "doc_id").select("text", "label"))
+    labelled = settle(without_copies(settle(bodies.join(F.broadcast(known), "doc_id"))))
     terms = learn_lexicon(labelled)
     sample = labelled.mapInPandas(_featurizer(terms, None), ", ".join(f"{f} double" for f in FEATURES) + ", label int").toPandas()
     model = fit_logistic(sample[list(FEATURES)].to_numpy(dtype=float), sample["label"].to_numpy(dtype=float))
