@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, given, prose
 from tierhouse.llm import golomb
@@ -57,6 +58,13 @@ def test_copies_equal_plain_grouping(spark):
     assert drop_copies(docs).columns == docs.columns
 
 
+def test_copies_in_other_partitions_beside_rows_without_id(spark):
+    texts = [(None, prose(20, 1000 + i)) for i in range(50)] + [(i, prose(20, i)) for i in range(50)]
+    texts += [(100 + i, prose(20, i if i % 5 == 0 and i < 50 else 100 + i)) for i in range(100)]
+    docs = documents(spark, texts).repartitionByRange(2, F.coalesce("doc_id", F.lit(0)))
+    assert rows_of(find_copies(docs)) == plain(texts)
+
+
 def test_no_documents(spark):
     assert find_copies(documents(spark, [])).count() == 0
     assert drop_copies(documents(spark, [])).count() == 0

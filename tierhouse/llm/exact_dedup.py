@@ -107,13 +107,14 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .withColumn("row", F.monotonically_increasing_id())
         .withColumn("block", F.shiftright("row", BLOCK_BITS))
     )
+    # The bits of a bitmap are numbered by the fingerprints sent, so both sides take the same rows.
+    named = prints.select("block", "doc_id", "print").where(F.col("doc_id").isNotNull())
     bitmaps = (
-        prints.select("block", "print").mapInPandas(_send(owners), _MESSAGE)
+        named.select("block", "print").mapInPandas(_send(owners), _MESSAGE)
         .groupBy("owner").applyInPandas(_compare, _BITMAP)
     )
     suspects = settle(
-        prints.select("block", "doc_id", "print").where(F.col("doc_id").isNotNull())
-        .groupBy("block").cogroup(bitmaps.groupBy("block"))
+        named.groupBy("block").cogroup(bitmaps.groupBy("block"))
         .applyInPandas(_mark(owners), prints.select("doc_id").schema)
         .distinct()
     )
