@@ -63,6 +63,13 @@ def test_large_bucket_in_blocks(spark, monkeypatch):
     assert rows_of(group_near_duplicates(documents(spark, texts))) == plain(texts)
 
 
+def test_each_text_of_an_id_links(spark):
+    a, b, c, d = (prose(60, 70 + i) for i in range(4))
+    texts = [(1, a), (5, a), (5, b), (9, altered(b, 1, 1)), (2, c), (3, d), (7, c), (7, d), (8, d), (20, "")]
+    texts += [(20, a)]
+    assert rows_of(group_near_duplicates(documents(spark, texts))) == plain(texts)
+
+
 def test_no_documents(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
 

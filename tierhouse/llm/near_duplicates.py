@@ -24,7 +24,8 @@ of its pairs:
 2. Only documents of a bucket that are still in different components are compared with each other, block
    by block. Only pairs that pass the Hamming filter leave the task.
 
-Equal sets are represented by one document from the start.
+Equal sets are represented by one document from the start. Only an id with several different sets stays in
+the search with all of them, because each may link with other documents.
 """
 
 from __future__ import annotations
@@ -203,10 +204,16 @@ def group_near_duplicates(
         linkable.where("own").groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         .where(F.col("first") < F.col("last")).select("same", "first")
     )
-    others = settle(
+    copied = settle(
         linkable.where("own").join(small_side(copies), "same").where(F.col("doc_id") != F.col("first"))
         .select("doc_id", "first").distinct()
     )
+    several = settle(
+        linkable.where("own").select("doc_id", "same").join(small_side(copied.select("doc_id")), "doc_id", "left_semi")
+        .groupBy("doc_id").agg(F.min("same").alias("low"), F.max("same").alias("high"))
+        .where(F.col("low") < F.col("high")).select("doc_id")
+    )
+    others = settle(copied.join(small_side(several), "doc_id", "left_anti"))
     single = linkable.join(small_side(others.select("doc_id")), "doc_id", "left_anti")
 
     keyed = single.select("doc_id", "band", F.explode("parts").alias("part")).where(F.col("part") != 0)
