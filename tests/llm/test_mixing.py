@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.llm.rows import ODD, documents, given
+from tests.llm.rows import ODD, documents, given, prose
 from tierhouse.llm.mixing import mix_sources, mixed_documents, sainte_lague, target_words
 
 
@@ -50,6 +50,16 @@ def test_given_documents(spark, name):
     check(given(spark, name, "documents"))
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_keep_what_is_taken(spark):
+    texts = [(None if i % 3 == 0 else i // 2 if i % 3 == 1 else 1000 + i, prose(20 + i % 50, i)) for i in range(300)]
+    texts += [(7000, prose(40, 7000)), (7000, prose(90, 7001))]
+    docs = documents(spark, texts)
+    want = sorted((str(r["doc_id"]), r["size"], r["taken"]) for r in mix_sources(docs).collect() if r["taken"])
+    mixed = mixed_documents(docs).collect()
+    assert sorted((str(r["doc_id"]), len(r["text"].split()), r["taken_"]) for r in mixed) == want
+    assert {(r["doc_id"], r["text"]) for r in mixed} <= set(texts) and any(r["doc_id"] is None for r in mixed)
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD)
     check(docs)

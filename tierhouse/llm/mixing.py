@@ -67,8 +67,9 @@ def mix_sources(
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per document: doc_id, source, size, source_size, target, taken.
+    """One row per document: doc_id, source, size, source_size, target, taken, and the `carried` columns.
 
     `weights` repeat over the sources in code point order, null last. `taken` is the number of the
     document's words in the mix: each full pass takes the whole document, and the block at which a
@@ -80,7 +81,11 @@ def mix_sources(
         F.col(doc_id).alias("doc_id"),
         F.col(source).cast("string").alias("source"),
         F.regexp_count(whole_text(text), F.lit(f"({WORD})")).cast("long").alias("size"),
+        F.xxhash64(whole_text(text)).alias("print"),
+        *carried,
     ))
+    # Documents without an id are placed by their text, or they would all share one shard.
+    unnamed = F.when(F.col("doc_id").isNull(), F.col("print"))
     sources = sorted(
         sized.groupBy("source").agg(F.sum("size").alias("size")).collect(),
         key=lambda r: (r["source"] is None, r["source"] or ""),
@@ -96,7 +101,7 @@ def mix_sources(
     placed = (
         sized.join(F.broadcast(plan.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
         .drop("name")
-        .withColumn("place", F.xxhash64(F.lit(seed), "doc_id"))
+        .withColumn("place", F.xxhash64(F.lit(seed), "doc_id", unnamed))
         .withColumn("shard", F.pmod("place", "shards"))
     )
     shard_sizes: dict[int, list] = {i: [] for i in range(len(sources))}
@@ -108,7 +113,10 @@ def mix_sources(
             quotas.append((i, shard, size, min(won * block_words, int(most * size))))
     quota = spark.createDataFrame(quotas, "source_no int, shard long, shard_size long, quota long")
     shard = Window.partitionBy("source_no", "shard")
-    order = shard.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    order = (
+        shard.orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", unnamed), "doc_id", "size", "print")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     passes = F.floor(F.col("quota") / F.greatest("shard_size", F.lit(1)))
     cut = F.col("quota") - passes * F.col("shard_size") - (F.col("upto") - F.col("size"))
     return (
@@ -117,6 +125,7 @@ def mix_sources(
         .select(
             "doc_id", "source", "size", "source_size", "target",
             (passes * F.col("size") + F.greatest(F.lit(0), F.least(cut, F.col("size")))).cast("long").alias("taken"),
+            *carried,
         )
     )
 
@@ -124,15 +133,21 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """The documents that the mix takes, with a further column: the number of their words that it takes.
 
-    The column is called `taken`, or `taken_` where the documents have such a column. Rows that share an
-    id get the sum of what the mix takes of them.
+    The column is called `taken`, or `taken_` where the documents have such a column. Rows whose id is
+    missing or repeated cannot be found again by it, so they go through the mix whole.
     """
-    taken = free_name(docs, "taken")
+    taken, repeats, row = free_name(docs, "taken"), free_name(docs, "repeats"), free_name(docs, "whole_row")
+    repeated = settle(
+        docs.where(F.col(doc_id).isNotNull()).groupBy(doc_id).agg(F.count(F.lit(1)).alias(repeats)).where(F.col(repeats) > 1)
+    )
+    whole = F.when(F.col(doc_id).isNull() | F.col(repeats).isNotNull(), F.struct(*docs.columns))
+    marked = docs.join(small_side(repeated), doc_id, "left").withColumn(row, whole)
     mix = settle(
-        mix_sources(docs, doc_id=doc_id, **options).where((F.col("taken") > 0) & F.col("doc_id").isNotNull())
-        .groupBy(F.col("doc_id").alias(doc_id)).agg(F.sum("taken").alias(taken))
+        mix_sources(marked, doc_id=doc_id, carried=(row,), **options).where(F.col("taken") > 0)
+        .select(F.col("doc_id").alias(doc_id), F.col("taken").alias(taken), row)
     )
-    return docs.join(small_side(mix), doc_id)
+    named = docs.join(small_side(mix.where(F.col(row).isNull()).select(doc_id, taken)), doc_id)
+    return named.unionByName(mix.where(F.col(row).isNotNull()).select(f"{row}.*", taken))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
