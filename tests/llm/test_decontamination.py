@@ -8,16 +8,20 @@ from tests.llm.rows import ODD, altered, documents, given, prose
 from tierhouse.llm.decontamination import drop_contaminated, find_contained
 
 
-def shingles(text):
-    words = (text or "").lower().replace("\x1c", "?").split()
-    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+def words_of(text):
+    return (text or "").lower().replace("\x1c", "?").split()
+
+
+def runs(words, width):
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)}
 
 
 def plain(docs, items):
-    held = [(i, shingles(t)) for i, t in items]
+    held = [(i, runs(words, min(5, len(words))) if words else set()) for i, words in ((i, words_of(t)) for i, t in items)]
+    widths = {len(run) for _, want in held for run in want}
     found = {}
     for d, text in docs:
-        s = shingles(text)
+        s = set().union(*[runs(words_of(text), width) for width in widths])
         for i, want in held:
             if d is not None and i is not None and want and len(want & s) >= 0.75 * len(want):
                 found[d, i] = max(found.get((d, i), 0), round(len(want & s) / len(want), 9))
@@ -36,6 +40,13 @@ def test_found_equals_exact_containment(spark):
     assert kept.columns == docs.columns
 
 
+def test_short_items_inside_longer_documents(spark):
+    items = [(1, "Forty two"), (2, "paris"), (3, "the red fox ran"), (4, "two forty")]
+    texts = [(10, "the answer to it all is forty  two they say"), (11, "and then the red fox\nran away"), (12, "paris"), (13, "the red fox sat down")]
+    found = find_contained(documents(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(10, 1, 1.0), (11, 3, 1.0), (12, 2, 1.0)}
+
+
 def test_no_documents_or_items(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert find_contained(documents(spark, ODD), none).count() == 0

@@ -14,8 +14,8 @@ containment instead:
 Everything runs as built-in functions. The sketches grow with the benchmark, not with the corpus, and
 Spark broadcasts them only below its own size limit.
 
-Words are runs of characters other than white space, in lower case. A text of fewer than five words is
-one shingle. Empty and null texts contain nothing and are contained nowhere. Rows without an id are
+Words are runs of characters other than white space, in lower case. An item of fewer than five words is
+one shingle of that length, and documents are searched for runs of each such length that occurs. Empty and null texts contain nothing and are contained nowhere. Rows without an id are
 never reported; of rows that share an id, the best match counts.
 """
 
@@ -30,16 +30,25 @@ from tierhouse.sources.tables import read_table
 SHINGLE_WORDS = 5
 
 
-def _with_shingles(texts: DataFrame, text: str, width: int = SHINGLE_WORDS) -> DataFrame:
-    """`texts` with a column `shingles`: the hashes of all runs of `width` words."""
+def _words(text: str) -> Column:
+    """The hashes of the words of a text."""
     words = F.filter(F.split(F.lower(whole_text(text)), SPACES), lambda w: w != "")
-    hashed = texts.withColumn("words", F.transform(words, lambda w: F.xxhash64(w)))
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _runs(width: int) -> Column:
+    """The hashes of all runs of `width` in the column `words`."""
     count, w = F.size("words"), F.col("words")
-    runs: Column = F.transform(
+    runs = F.transform(
         F.sequence(F.lit(0), count - width), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(width)])
     )
-    few = F.when(count > 0, F.array(F.xxhash64("words"))).otherwise(F.array().cast("array<bigint>"))
-    return hashed.withColumn("shingles", F.when(count >= width, runs).otherwise(few)).drop("words")
+    return F.when(count >= width, runs).otherwise(F.array().cast("array<bigint>"))
+
+
+def _with_shingles(texts: DataFrame, text: str, widths: list[int]) -> DataFrame:
+    """`texts` with a column `shingles`: the hashes of all runs of as many words as one of `widths`."""
+    shingles = F.concat(*[_runs(width) for width in widths])
+    return texts.withColumn("words", _words(text)).withColumn("shingles", shingles).drop("words")
 
 
 def find_contained(
@@ -52,30 +61,32 @@ def find_contained(
 ) -> DataFrame:
     """Pairs (doc_id, item_id, containment) of documents and the items that they contain."""
     sets = settle(
-        _with_shingles(items.select(F.col(item_id).alias("item_id"), text), text)
-        .select("item_id", F.array_sort(F.array_distinct("shingles")).alias("item_shingles"))
+        items.select(F.col(item_id).alias("item_id"), _words(text).alias("words"))
+        .withColumn("width", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+        .withColumn("shingles", F.coalesce(*[F.when(F.col("width") == w, _runs(w)) for w in range(1, SHINGLE_WORDS + 1)]))
+        .select("item_id", "width", F.array_sort(F.array_distinct("shingles")).alias("item_shingles"))
         .withColumn("n", F.size("item_shingles"))
         .where((F.col("n") > 0) & F.col("item_id").isNotNull())
     )
     largest_of_class = F.pow(F.lit(2), F.floor(F.log2("n")) + 1) - 1
     sketch_size = F.floor(F.lit(1 - threshold) * largest_of_class).cast("int") + 1
     sketches = settle(
-        sets.select("item_id", F.explode(F.slice("item_shingles", F.lit(1), F.least("n", sketch_size))).alias("hash"))
+        sets.select("item_id", "width", F.explode(F.slice("item_shingles", F.lit(1), F.least("n", sketch_size))).alias("hash"))
     )
-    reach = sketches.agg(F.max("hash")).first()[0]
+    reach, widths = sketches.agg(F.max("hash"), F.sort_array(F.collect_set("width"))).first()
     if reach is None:
-        reach = -(2**63)
+        reach, widths = -(2**63), [SHINGLE_WORDS]
     bodies = docs.select(F.col(doc_id).alias("doc_id"), text).where(F.col(doc_id).isNotNull())
     candidates = settle(
-        _with_shingles(bodies, text)
+        _with_shingles(bodies, text, widths)
         .select("doc_id", F.explode(F.filter("shingles", lambda h: h <= F.lit(reach))).alias("hash"))
-        .join(sketches, "hash").select("doc_id", "item_id").distinct()
+        .join(sketches.drop("width"), "hash").select("doc_id", "item_id").distinct()
     )
     suspects = settle(candidates.select("doc_id").distinct())
     return (
-        _with_shingles(bodies.join(small_side(suspects), "doc_id", "left_semi"), text)
+        _with_shingles(bodies.join(small_side(suspects), "doc_id", "left_semi"), text, widths)
         .select("doc_id", "shingles")
-        .join(candidates, "doc_id").join(sets, "item_id")
+        .join(candidates, "doc_id").join(sets.drop("width"), "item_id")
         .select("doc_id", "item_id", (F.size(F.array_intersect("item_shingles", "shingles")) / F.col("n")).alias("containment"))
         .where(F.col("containment") >= threshold)
         .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
