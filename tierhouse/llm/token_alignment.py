@@ -20,13 +20,15 @@ numbers are 0 and its groups are ''. Repeated rows and ids count as documents of
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from hashlib import sha256
-from itertools import islice
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from tierhouse.llm.frames import settle
 from tierhouse.llm.perfect_hash import PerfectHash
@@ -44,22 +46,37 @@ from tierhouse.sources.tables import read_table
 # Pairs whose counts every executor holds at once: 16 bytes each, 64 MB.
 BLOCK_PAIRS = 4_000_000
 # Pieces that a task remembers, and their characters, before it starts anew.
-REMEMBERED = 300_000
-REMEMBERED_CHARS = 10_000_000
-PART = 50_000
+REMEMBERED = 600_000
+REMEMBERED_CHARS = 20_000_000
+# Characters that are cut into pieces at a time: many short texts, or a part of a long one.
+PART = 500_000
+# New pieces that the second tokenizer gets as one text.
+RUN = 100
 # Pairs that a task counts before it sends them on.
 COUNTED = 2_000_000
 
 # From a space behind another character, or the start, to the next such space that has a word behind it.
 _PIECE = re.compile(r" (?:\s*+\S++(?:[^\S ]\s*+\S++)*+(?:\s++\Z)?|\s*+\Z)")
+_PIECE_START = re.compile(r"(?<=\S)(?= \s*\S)")
+# Where byte-level vocabularies cut a text before they merge bytes.
+_BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that a byte-level vocabulary writes for each byte: its own if it is visible, else one from 256 on."""
+def byte_level_encoding(vocabulary: bytes) -> Encoding:
+    """The encoding of a byte-level BPE vocabulary in the JSON format, special tokens left out."""
+    # A token is written with a letter per byte: the byte's own if it is visible, else one from 256 on.
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    described = json.loads(vocabulary)
+    special = {token["content"] for token in described["added_tokens"]}
+    ids = {token: i for token, i in described["model"]["vocab"].items() if token not in special}
+    merged = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in described["model"]["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the ids of the vocabulary do not follow the order of its merges")
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in ids.items()}
+    return Encoding("byte_level", pat_str=_BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens={})
 
 
 class PairCounts:
@@ -84,105 +101,144 @@ class PairCounts:
         return counts, best
 
 
+def _parts(text: str | None) -> Iterator[str]:
+    """A text, with a space before it, in parts that end where a piece does. No text is one empty part."""
+    rest, start = " " + text if text else "", 0
+    while cut := _PIECE_START.search(rest, start + PART):
+        yield rest[start:cut.start()]
+        start = cut.start()
+    yield rest[start:]
+
+
+def _running(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes))
+
+
 class Aligner:
     """Aligns texts piece by piece. With `counts`, also sums the counts of their links."""
 
     def __init__(self, byte_level: bytes, piece_model: bytes, counts: PairCounts | None = None) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark keeps the other cores busy
-        self.a = Tokenizer.from_str(byte_level.decode())
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=piece_model)
-        letters = _byte_letters()
-        self.a_bytes = {i: bytes(letters[c] for c in token if c in letters) for token, i in self.a.get_vocab().items()}
+        self.a, self.b, self.counts = byte_level_encoding(byte_level), SentencePieceProcessor(model_proto=piece_model), counts
+        self.a_bytes = [b""] * self.a.n_vocab
+        for token in self.a.token_byte_values():
+            self.a_bytes[self.a.encode_single_token(token)] = token
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
-        self.counts = counts
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in own]) for own in (self.a_bytes, self.b_bytes))
         self._forget()
 
     def _forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.chars = 0
-        self.groups: list[str] = []
         self.links: list[tuple[int, ...]] = []
+        self.groups: list[str] = []
         self.sums = np.zeros((REMEMBERED, len(_NUMBERS)), dtype=np.int64)
-        self.looked_up: dict[int, tuple[int, int]] = {}
-
-    def _walk(self, piece: str, a: list[int], b: list[int]) -> None:
-        """Remember the groups and links of a piece; `links` is empty if its tokens don't give its bytes."""
-        whole, groups, links = piece.encode(), [], []
-        parts_a, parts_b = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(parts_a) == whole == b"".join(parts_b):
-            i = j = first_i = first_j = ahead = 0  # `ahead`: bytes by which the first tokenizer is ahead
-            while i < len(a):
-                ahead += len(parts_a[i]) - len(parts_b[j])
-                links.append(a[i] << 32 | b[j])
-                while ahead:
-                    if ahead < 0:
-                        i += 1
-                        ahead += len(parts_a[i])
-                    else:
-                        j += 1
-                        ahead -= len(parts_b[j])
-                    links.append(a[i] << 32 | b[j])
-                i, j = i + 1, j + 1
-                if self.counts:
-                    groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                    first_i, first_j = i, j
-                else:
-                    groups.append("")
-        number = self.numbers[piece] = len(self.groups)
-        self.groups.append(";".join(groups))
-        self.links.append(tuple(links))
-        self.sums[number, :4] = len(a), len(b), len(groups), len(links)
 
     def _learn(self, pieces: list[str]) -> None:
-        first = len(self.groups)
+        """Align new pieces, as if they were one text."""
+        # White space at the end of a text would join the next piece, and the second vocabulary's sign for a
+        # space can't be given back.
+        alone = [p for p in pieces if p[-1].isspace() or "▁" in p]
+        if alone:
+            lone = set(alone)
+            pieces = [p for p in pieces if p not in lone]
+        for own in (pieces, *([p] for p in alone)):
+            if own:
+                self._align(own)
+
+    def _align(self, pieces: list[str]) -> None:
+        ids_a = np.array(self.a.encode_ordinary("".join(pieces)), dtype=np.int64)
+        # It puts a space before a text itself, and is slow on very long ones.
+        runs = self.b.encode(["".join(pieces[i:i + RUN])[1:] for i in range(0, len(pieces), RUN)], num_threads=1)
+        ids_b = np.fromiter(chain.from_iterable(runs), dtype=np.int64)
+        piece_ends = _running(np.fromiter((len(p.encode()) for p in pieces), dtype=np.int64, count=len(pieces)))
+        if b"".join([self.b_bytes[i] for i in ids_b.tolist()]) != "".join(pieces).encode():
+            if len(pieces) > 1:
+                self._align(pieces[:len(pieces) // 2])
+                self._align(pieces[len(pieces) // 2:])
+                return
+            ids_a = ids_b = ids_a[:0]
+            piece_ends[:] = 0
+        ends_a, ends_b = np.cumsum(self.a_sizes[ids_a]), np.cumsum(self.b_sizes[ids_b])
+        # Between two neighbouring token ends lies the overlap of one token of each.
+        cuts, group_ends = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b, assume_unique=True)
+        links = ids_a[np.searchsorted(ends_a, cuts)] << 32 | ids_b[np.searchsorted(ends_b, cuts)]
+        first_a, first_b, first_group, first_link = (
+            np.searchsorted(ends, piece_ends, side="right") for ends in (ends_a, ends_b, group_ends, cuts))
+
+        known = len(self.numbers)
+        self.numbers.update(zip(pieces, range(known, known + len(pieces))))
         self.chars += sum(map(len, pieces))
-        # The second tokenizer puts a space before a text itself.
-        for piece, a, b in zip(pieces, self.a.encode_batch_fast(pieces, add_special_tokens=False),
-                               self.b.encode([p[1:] for p in pieces], num_threads=1)):
-            self._walk(piece, a.ids, b)
+        sums = self.sums[known:known + len(pieces)]
+        sums[:, :4] = np.column_stack([np.diff(first) for first in (first_a, first_b, first_group, first_link)])
         if self.counts is None:
+            as_list, bounds = links.tolist(), first_link.tolist()
+            self.links += [tuple(as_list[i:j]) for i, j in zip(bounds, bounds[1:])]
             return
-        new = list({pair for links in self.links[first:] for pair in links if pair not in self.looked_up})
-        if new:
-            counts, best = self.counts.look_up(np.array(new, dtype=np.int64))
-            self.looked_up.update(zip(new, zip(best.tolist(), counts.tolist())))
-        for number in range(first, len(self.groups)):
-            found = [self.looked_up[pair] for pair in self.links[number]]
-            self.sums[number, 4:] = sum(f[0] for f in found), sum(f[1] for f in found)
-
-    def parts(self, text: str | None) -> Iterator[list[int]]:
-        """The numbers of a text's pieces in order, in lists that are valid until the next one is taken."""
-        pieces = (m.group() for m in _PIECE.finditer(" " + text)) if text else iter(())
-        while part := list(islice(pieces, PART)):
-            if len(self.groups) + PART > REMEMBERED or self.chars > REMEMBERED_CHARS:
-                self._forget()
-            if new := [p for p in set(part) if p not in self.numbers]:
-                self._learn(new)
-            yield [self.numbers[p] for p in part]
-
-    def pairs(self, text: str | None) -> set[int]:
-        """The distinct pairs that a text links."""
-        found: set[int] = set()
-        for part in self.parts(text):
-            links = [self.links[n] for n in set(part)]
-            if not all(links):
-                return set()
-            found.update(*links)
-        return found
-
-    def summary(self, text: str | None) -> tuple:
-        """A text's numbers and the hash of its groups."""
-        sums, digest, several = np.zeros(len(_NUMBERS), dtype=np.int64), sha256(), False
-        for part in self.parts(text):
-            own = self.sums[part]
-            if not own[:, 3].all():
-                return (*[0] * len(_NUMBERS), "")
-            sums += own.sum(axis=0)
-            digest.update((";" * several + ";".join([self.groups[n] for n in part])).encode())
-            several = True
-        return (*sums.tolist(), digest.hexdigest() if several else "")
+        pairs, which = np.unique(links, return_inverse=True)
+        counts, best = self.counts.look_up(pairs)
+        sums[:, 4], sums[:, 5] = (np.diff(_running(own[which])[first_link]) for own in (best, counts))
+        self.groups += self._written(ids_a, ids_b, ends_a, ends_b, group_ends, (first_a + first_b).tolist())
+
+    def _written(self, ids_a, ids_b, ends_a, ends_b, group_ends, first_token: list[int]) -> list[str]:
+        """The groups of each piece, each with `;` behind it."""
+        sides = []
+        for ids, ends, last in ((ids_a, ends_a, "|"), (ids_b, ends_b, ";")):
+            group = np.searchsorted(group_ends, ends)
+            sides.append((2 * group + len(sides), [f"{i}{last if e else ','}" for i, e in zip(ids.tolist(), (group_ends[group] == ends).tolist())]))
+        tokens = sides[0][1] + sides[1][1]
+        ordered = [tokens[i] for i in np.argsort(np.concatenate([sides[0][0], sides[1][0]]), kind="stable").tolist()]
+        return ["".join(ordered[i:j]) for i, j in zip(first_token, first_token[1:])]
+
+    def _know(self, parts: list[tuple[int, list[str]]]) -> list[tuple[int, list[str]]]:
+        """The same parts, after their new pieces have been learned."""
+        found = set(chain.from_iterable(pieces for _, pieces in parts))
+        if len(self.numbers) + len(found) > REMEMBERED or self.chars > REMEMBERED_CHARS:
+            self._forget()
+        if new := [p for p in found if p not in self.numbers]:
+            self._learn(new)
+        return parts
+
+    def _pieces(self, texts: Iterable[str | None]) -> Iterator[Iterator[list[str]]]:
+        """For each text its pieces, in lists that are known until the next one is taken."""
+
+        def known() -> Iterator[tuple[int, list[str]]]:
+            ahead, chars = [], 0
+            for n, text in enumerate(texts):
+                for part in _parts(text):
+                    ahead.append((n, _PIECE.findall(part)))
+                    chars += len(part)
+                    if chars >= PART:
+                        yield from self._know(ahead)
+                        ahead, chars = [], 0
+            yield from self._know(ahead)
+
+        for _, parts in groupby(known(), key=itemgetter(0)):
+            yield map(itemgetter(1), parts)
+
+    def pairs(self, texts: Iterable[str | None]) -> Iterator[set[int]]:
+        """The distinct pairs that each text links."""
+        for parts in self._pieces(texts):
+            found, whole = set(), True
+            for part in parts:
+                links = [self.links[self.numbers[p]] for p in set(part)]
+                whole = whole and all(links)
+                found.update(*links)
+            yield found if whole else set()
+
+    def summaries(self, texts: Iterable[str | None]) -> Iterator[tuple]:
+        """Each text's numbers and the hash of its groups."""
+        for parts in self._pieces(texts):
+            sums, whole, digest, written = np.zeros(len(_NUMBERS), dtype=np.int64), True, sha256(), ""
+            for part in parts:
+                numbers = list(map(self.numbers.__getitem__, part))
+                own = self.sums[numbers]
+                whole = whole and own[:, 3].all()
+                sums += own.sum(axis=0)
+                digest.update(written.encode())
+                written = "".join([self.groups[n] for n in numbers])
+            digest.update(written[:-1].encode())
+            yield (*sums.tolist(), digest.hexdigest()) if whole and written else (*[0] * len(_NUMBERS), "")
 
 
 def _send_counts(files: Broadcast):
@@ -190,8 +246,8 @@ def _send_counts(files: Broadcast):
         aligner, documents = Aligner(*files.value), Counter()
         as_rows = lambda: pd.DataFrame({"pair": list(documents.keys()), "documents": list(documents.values())}, dtype="int64")
         for batch in batches:
-            for text in batch["text"]:
-                documents.update(aligner.pairs(text))
+            for pairs in aligner.pairs(batch["text"]):
+                documents.update(pairs)
                 if len(documents) > COUNTED:
                     yield as_rows()
                     documents.clear()
@@ -240,7 +296,7 @@ def _summaries(files: Broadcast, counts: Broadcast):
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(*files.value, counts.value)
         for batch in batches:
-            found = pd.DataFrame([aligner.summary(t) for t in batch["text"]], columns=[*_NUMBERS, "groups_sha256"])
+            found = pd.DataFrame(aligner.summaries(batch["text"]), columns=[*_NUMBERS, "groups_sha256"])
             yield pd.concat([batch.drop(columns="text").reset_index(drop=True), found], axis=1)
 
     return look_up
