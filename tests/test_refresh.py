@@ -10,9 +10,9 @@ import pytest
 
 from tests.conftest import data_dir
 from tierhouse.operators import same_multiset
-from tierhouse.plans import refresh
+from tierhouse.plans import bronze, gold, quality, refresh
 from tierhouse.plans.bronze import load_bronze, read_lines
-from tierhouse.plans.silver import load_silver, nondate_cells, read_bronze_tables
+from tierhouse.plans.silver import FailedChecks, load_silver, nondate_cells, read_bronze_tables
 from tierhouse.schemas import BRONZE, GOLD, SILVER
 from tierhouse.sinks import Warehouse
 
@@ -25,32 +25,105 @@ def _warehouse(spark):
 
 
 def _stop_at(monkeypatch, table):
-    """Make publishing one table fail, as if the run had been stopped there (made up for the tests)."""
-    original = Warehouse.publish
+    """Make writing one table fail, as if the run had been stopped there (made up for the tests)."""
+    original = Warehouse.write
 
-    def publish(self, df, layer, name, run_id, schema=None):
+    def write(self, df, layer, name, run_id, schema=None):
         if name == table:
             raise RuntimeError("stopped")
         return original(self, df, layer, name, run_id, schema)
 
-    monkeypatch.setattr(Warehouse, "publish", publish)
+    monkeypatch.setattr(Warehouse, "write", write)
 
 
-def test_refresh_restart_gives_same_tables(spark, monkeypatch):
-    folder, wh, clean = data_dir("sf0.001"), _warehouse(spark), _warehouse(spark)
+@pytest.mark.parametrize("read", [read_lines, read_bronze_tables])
+def test_refresh_restart_gives_same_tables(spark, monkeypatch, read):
+    source, wh, clean = read(spark, data_dir("sf0.001")), _warehouse(spark), _warehouse(spark)
     run = ("run1", dt.date(2026, 1, 1), dt.datetime(2026, 1, 1, 7, 30))
     with monkeypatch.context() as m, pytest.raises(RuntimeError):
         _stop_at(m, "crm_prd_info")
-        refresh.refresh(spark, folder, wh, *run)
-    restarted = refresh.refresh(spark, folder, wh, *run).collect()
-    assert sorted(restarted) == sorted(refresh.refresh(spark, folder, clean, *run).collect())
+        refresh.refresh(spark, source, wh, *run)
+    restarted = refresh.refresh(spark, source, wh, *run).collect()
+    assert sorted(restarted) == sorted(refresh.refresh(spark, source, clean, *run).collect())
     assert len(restarted) == 15
     for layer, table in TABLES:
         assert same_multiset(wh.read(layer, table), clean.read(layer, table)), table
         if layer == "silver":
             assert [r[0] for r in wh.read(layer, table).select("dwh_create_date").distinct().collect()] == [run[2]]
     assert wh.audit().where("status = 'failed'").count() == 1
-    assert not os.listdir(f"{wh.root}/_staging")
+    assert read is not read_lines or not os.listdir(f"{wh.root}/_staging")
+
+
+def test_each_layer_comes_from_the_one_before(spark):
+    rows = {tuple(r)[:3]: r["rows"] for r in refresh.warehouse_refresh(spark, data_dir("sf0.001")).collect()}
+    assert len(rows) == 30
+    loaded = {r["table_name"]: r["rows_loaded"] for r in bronze.load_bronze_job(spark, data_dir("sf0.001")).collect()}
+    given = {t: df.count() for t, df in read_bronze_tables(spark, data_dir("sf0.001")).items()}
+    for number, bronze_rows in ((1, given), (2, loaded)):
+        assert {t: rows[number, "bronze", t] for t in BRONZE} == bronze_rows
+        # Only customers lose rows on the way to silver.
+        assert all(rows[number, "silver", t] == n for t, n in bronze_rows.items() if t != "crm_cust_info")
+
+
+def test_readers_never_join_two_stars(spark, monkeypatch):
+    wh, folder, as_of = _warehouse(spark), data_dir("sf0.001"), dt.date(2026, 1, 1)
+    bronze_in = read_bronze_tables(spark, folder)
+    load = lambda run, bronze, **more: refresh.load_gold(gold.Star(spark, None, as_of, wh, run, bronze=bronze), **more)
+
+    def customers_of_orders(table):
+        joined = table("fact_sales").join(table("dim_customers"), "customer_key")
+        return sorted(tuple(r) for r in joined.select("order_number", "customer_id").distinct().collect())
+
+    load("first", bronze_in, sql_names=True)
+    before = customers_of_orders(lambda t: wh.read("gold", t))
+    # Fewer customers shift all surrogate keys.
+    fewer = bronze_in | {"crm_cust_info": bronze_in["crm_cust_info"].where("cst_id % 3 > 0")}
+    for table in refresh.GOLD_TABLES:
+        with monkeypatch.context() as m, pytest.raises(RuntimeError):
+            _stop_at(m, table)
+            load("second", fewer)
+        for reader in (wh, Warehouse(spark, wh.root)):
+            assert customers_of_orders(lambda t: reader.read("gold", t)) == before
+    load("second", fewer)
+    after = customers_of_orders(lambda t: wh.read("gold", t))
+    assert 0 < len(after) < len(before) and set(after) < set(before)
+    # The names were not asked for, so they stay.
+    assert customers_of_orders(lambda t: spark.table(f"gold.{t}")) == before
+    load("second", fewer, sql_names=True)
+    assert customers_of_orders(lambda t: spark.table(f"gold.{t}")) == after
+
+
+def test_clean_tables_that_fail_a_check_stay_unpublished(spark):
+    wh, bronze_in = _warehouse(spark), read_bronze_tables(spark, data_dir("sf0.001"))
+    as_of = dt.date(2026, 1, 1)
+    check = lambda silver: quality.silver_violations(silver, as_of)
+    load_silver(spark, bronze_in, wh, "r1", as_of)
+    with pytest.raises(FailedChecks) as failed:
+        load_silver(spark, bronze_in, wh, "r2", as_of, check=check)
+    assert "chk_sales_consistency" in failed.value.violations and "chk_pk_silver" not in failed.value.violations
+    assert wh.runs("silver", "crm_sales_details") == ["r1"]
+    assert "chk_sales_consistency" in wh.audit().where("status = 'failed'").first()["error"]
+    # Made up: one good row per table.
+    good = {
+        "crm_cust_info": [(1, "AW1", "Ann", "Lee", "S", "F", as_of)], "crm_prd_info": [(1, "BI-RD-X", "Bike", 5, "R", as_of, None)],
+        "crm_sales_details": [("SO1", "X", 1, 20250101, 20250102, 20250103, 6, 2, 3)], "erp_cust_az12": [("AW1", dt.date(1990, 1, 1), "F")],
+        "erp_loc_a101": [("AW-1", "DE")], "erp_px_cat_g1v2": [("BI_RD", "Bikes", "Road", "Yes")],
+    }
+    tables = {t: spark.createDataFrame(rows, BRONZE[t]) for t, rows in good.items()}
+    load_silver(spark, tables, wh, "r3", as_of, check=check)
+    assert all(wh.runs("silver", t) == ["r1", "r3"] for t in SILVER)
+
+
+def test_oversized_sales_lines_are_kept_and_listed(spark):
+    wh, bronze_in = _warehouse(spark), read_bronze_tables(spark, data_dir("sf0.001"))
+    big = 70_000
+    # Made up: amounts beyond 32 bits, at its limits, and one line as it should be.
+    lines = [("A", "P", 1, 0, 0, 0, 5, big, big), ("B", "P", 1, 0, 0, 0, None, big, -big), ("C", "P", 1, 0, 0, 0, -2**31, 1, None),
+             ("D", "P", 1, 0, 0, 0, 5, 1, -2**31), ("E", "P", 1, 0, 0, 0, 6, 2, 3)]
+    load_silver(spark, bronze_in | {"crm_sales_details": spark.createDataFrame(lines, BRONZE["crm_sales_details"])}, wh, "r1")
+    clean = {r["sls_ord_num"]: (r["sls_sales"], r["sls_price"]) for r in wh.read("silver", "crm_sales_details").collect()}
+    assert clean == {"A": (None, big), "B": (None, None), "C": (None, None), "D": (None, 5), "E": (6, 3)}
+    assert sorted(r["sls_ord_num"] for r in wh.read("silver", "_oversized_sales").collect()) == ["A", "B", "C", "D"]
 
 
 @pytest.mark.parametrize("table", ["_quarantine", "erp_px_cat_g1v2"])

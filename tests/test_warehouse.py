@@ -69,4 +69,47 @@ def test_another_reader_sees_the_newest_commit(spark):
     reader = Warehouse(spark, wh.root)
     assert reader.read("gold", "t").count() == 6
     assert reader.rows("gold", "u") == 4
-    assert reader.is_committed("gold", "t", "r2") and not reader.is_committed("gold", "t", "r1")
+    assert reader.read("gold", "t", "r1").count() == 3
+    assert reader.is_committed("gold", "t", "r1") and not reader.is_committed("gold", "u", "r2")
+
+
+def test_tables_published_together(spark):
+    wh = _warehouse(spark)
+    wh.publish_together([wh.write(spark.range(n), "gold", t, "r1") for t, n in (("a", 1), ("b", 2))])
+    new = [wh.write(spark.range(n), "gold", t, "r2") for t, n in (("a", 3), ("b", 4))]
+    reader = Warehouse(spark, wh.root)
+    sizes = lambda w: [w.read("gold", t).count() for t in "ab"]
+    assert sizes(wh) == sizes(reader) == [1, 2] and wh.open(new[1]).count() == 4
+    wh.publish_together(new)
+    assert sizes(reader) == [1, 2]
+    reader.reload()
+    assert sizes(wh) == sizes(reader) == [3, 4]
+
+
+def test_only_the_versions_asked_for_stay(spark):
+    wh = _warehouse(spark)
+    folders = lambda: len([f for f in os.listdir(f"{wh.root}/gold/t") if f.startswith("run=")])
+    for i in range(10):
+        wh.publish(spark.range(i), "gold", "t", f"r{i}")
+    other = Warehouse(spark, wh.root)
+    assert len(other.drop_replaced()) == 9 and folders() == 10  # not its own
+    assert wh.drop_replaced(keep=2) == [] and folders() == 2
+    assert wh.read("gold", "t").count() == 9 and wh.read("gold", "t", "r8").count() == 8
+    with pytest.raises(ValueError):
+        wh.drop_replaced(keep=0)
+
+
+def test_sql_names_switch_in_one_step(spark):
+    wh = _warehouse(spark)
+    # Run ids that look like a number and a date.
+    for run, n in (("007", 2), ("2026-01-01", 3)):
+        wh.publish_together([wh.write(spark.range(n), "shown", t, run) for t in "ab"])
+        wh.name_in_sql("shown", ["a", "b"])
+        assert spark.sql("SELECT count(*) FROM shown.a JOIN shown.b USING (id)").first()[0] == n
+    wh.publish_together([wh.write(spark.range(9), "shown", t, "next") for t in "ab"])
+    assert spark.table("shown.a").count() == 3
+    wh.drop_replaced()
+    assert spark.table("shown.a").count() == 3
+    wh.publish(spark.range(1), "shown", "a", "alone")
+    with pytest.raises(ValueError):
+        wh.name_in_sql("shown", ["a", "b"])

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierhouse.functions import master_gender
 from tierhouse.operators import assign_positions, current_versions, left_lookup
@@ -20,7 +21,7 @@ from tierhouse.plans.params import DEFAULT_AS_OF, run_times
 from tierhouse.plans.silver import build_silver, read_bronze_tables
 from tierhouse.schemas import GOLD, SILVER
 from tierhouse.session import new_run_id, shared_folder
-from tierhouse.sinks import Warehouse
+from tierhouse.sinks import Version, Warehouse
 
 CUSTOMER_COLUMNS = [f.name for f in GOLD["dim_customers"]][1:]
 PRODUCT_COLUMNS = [f.name for f in GOLD["dim_products"]][1:]
@@ -127,8 +128,11 @@ def flat_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, more: tuple
 class Star:
     """The gold tables of one run, materialised in a warehouse and read back from it.
 
+    Each table is written once, when it is first needed. Readers of the warehouse see none of them before
+    `publish`. A run that is started again writes what it had not published anew.
+
     Silver tables are read from the warehouse when this run has published them (as the full refresh
-    does); otherwise they are published first when `materialize_silver` is set (the checks read them
+    does); otherwise they are written first when `materialize_silver` is set (the checks read them
     many times), or used as lazy plans over the bronze tables: `bronze`, or those of `folder`.
     `as_of` and `run_ts` are today and now where neither is given.
     """
@@ -150,23 +154,38 @@ class Star:
         self.materialize_silver = materialize_silver
         self.silver = build_silver(bronze or read_bronze_tables(spark, folder), *run_times(as_of, run_ts))
         self._cache: dict[str, DataFrame] = {}
+        self._unpublished: dict[str, Version] = {}
+
+    def _written(self, key: str, layer: str, name: str, build, schema: StructType) -> DataFrame:
+        if key not in self._cache:
+            if self.warehouse.is_committed(layer, name, self.run_id):
+                self._cache[key] = self.warehouse.read(layer, name, self.run_id)
+            else:
+                version = self.warehouse.write(build(), layer, name, self.run_id, schema)
+                self._unpublished[name] = version
+                self._cache[key] = self.warehouse.open(version)
+        return self._cache[key]
 
     def _table(self, name: str, build) -> DataFrame:
-        if name not in self._cache:
-            if not self.warehouse.is_committed("gold", name, self.run_id):
-                self.warehouse.publish(build(), "gold", name, self.run_id, GOLD[name])
-            self._cache[name] = self.warehouse.read("gold", name)
-        return self._cache[name]
+        return self._written(name, "gold", name, build, GOLD[name])
+
+    def publish(self, *names: str) -> None:
+        """Build these gold tables and let readers see them, all at once."""
+        for name in names:
+            getattr(self, name)()
+        self.warehouse.publish_together([self._unpublished.pop(n) for n in names if n in self._unpublished])
+
+    def rows(self, name: str) -> int:
+        """Row count of a gold table that is built."""
+        unpublished = self._unpublished.get(name)
+        return unpublished.rows if unpublished else self.warehouse.rows("gold", name, self.run_id)
 
     def silver_table(self, name: str) -> DataFrame:
         """A silver table of this run."""
         key = f"silver.{name}"
         if key not in self._cache:
-            if self.warehouse.is_committed("silver", name, self.run_id):
-                self._cache[key] = self.warehouse.read("silver", name)
-            elif self.materialize_silver:
-                self.warehouse.publish(self.silver[name], "silver", name, self.run_id, SILVER[name])
-                self._cache[key] = self.warehouse.read("silver", name)
+            if self.materialize_silver or self.warehouse.is_committed("silver", name, self.run_id):
+                self._written(key, "silver", name, lambda: self.silver[name], SILVER[name])
             else:
                 self._cache[key] = self.silver[name]
         return self._cache[key]
@@ -191,24 +210,29 @@ class Star:
         return self._table("flat_sales", self.flat_plan)
 
 
+def _published(star: Star, name: str) -> DataFrame:
+    star.publish(name)
+    return getattr(star, name)()
+
+
 def gold_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Job: build and materialise the customer dimension from the bronze tables of `folder`."""
-    return Star(spark, folder, DEFAULT_AS_OF).dim_customers()
+    return _published(Star(spark, folder, DEFAULT_AS_OF), "dim_customers")
 
 
 def gold_dim_products(spark: SparkSession, folder: str) -> DataFrame:
     """Job: build and materialise the product dimension from the bronze tables of `folder`."""
-    return Star(spark, folder, DEFAULT_AS_OF).dim_products()
+    return _published(Star(spark, folder, DEFAULT_AS_OF), "dim_products")
 
 
 def gold_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Job: build the sales fact over materialised dimensions."""
-    return Star(spark, folder, DEFAULT_AS_OF).fact_sales()
+    return _published(Star(spark, folder, DEFAULT_AS_OF), "fact_sales")
 
 
 def gold_flat_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Job: build and write the flat sales table."""
-    return Star(spark, folder, DEFAULT_AS_OF).flat_sales()
+    return _published(Star(spark, folder, DEFAULT_AS_OF), "flat_sales")
 
 
 def surrogate_key_customer(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ from tierhouse.functions import (
     repair_sales,
     strip_prefix_once,
 )
-from tierhouse.operators import left_lookup, not_in
+from tierhouse.operators import left_lookup, not_in, rows_not_in
 from tierhouse.plans.gold import Star
 from tierhouse.plans.params import DEFAULT_AS_OF, run_times
 from tierhouse.plans.silver import SALES_DATES, nondate_cells, read_bronze_tables
@@ -209,12 +210,12 @@ def invalid_yyyymmdd(bronze_sales: DataFrame) -> DataFrame:
 
 def orphan_sales_product(bronze_sales: DataFrame, silver_prd: DataFrame) -> DataFrame:
     """Raw sales lines whose product key is NOT IN the clean product keys."""
-    return not_in(bronze_sales, F.col("sls_prd_key"), silver_prd, F.col("prd_key")).select("sls_ord_num", "sls_prd_key")
+    return rows_not_in(bronze_sales, "sls_prd_key", silver_prd, F.col("prd_key")).select("sls_ord_num", "sls_prd_key")
 
 
 def orphan_sales_customer(bronze_sales: DataFrame, silver_cust: DataFrame) -> DataFrame:
     """Raw sales lines whose customer id is NOT IN the clean customer ids."""
-    return not_in(bronze_sales, F.col("sls_cust_id"), silver_cust, F.col("cst_id")).select("sls_ord_num", "sls_cust_id")
+    return rows_not_in(bronze_sales, "sls_cust_id", silver_cust, F.col("cst_id")).select("sls_ord_num", "sls_cust_id")
 
 
 def orphan_erp_cust(bronze_az: DataFrame, bronze_cust: DataFrame) -> DataFrame:
@@ -251,6 +252,28 @@ def sales_repair_preview(silver_sales: DataFrame) -> DataFrame:
         repair_sales(s, q, p).alias("re_sales"), repair_price(s, q, p).alias("re_price"))
 
 
+def silver_violations(silver: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """Violations (check_name, violations) of every check that clean tables can fail by themselves.
+
+    Give it to `load_silver` as its check, with `as_of` filled in, to publish clean tables only.
+    """
+    clean = {("silver", t): df for t, df in silver.items()}
+    none = {t: df.limit(0) for t, df in silver.items()}
+    findings = {
+        "chk_pk_silver": pk_silver(silver["crm_cust_info"], silver["crm_prd_info"]),
+        "chk_untrimmed": untrimmed(clean),
+        "chk_value_range_cost": value_range_cost(none["crm_prd_info"], silver["crm_prd_info"]),
+        "chk_birthdate_range": birthdate_range(none["erp_cust_az12"], silver["erp_cust_az12"], as_of),
+        "chk_date_order_products": date_order_products(none["crm_prd_info"], silver["crm_prd_info"]),
+        "chk_date_order_sales": silver["crm_sales_details"].where(_ordered_late()),
+        "chk_sales_consistency": sales_consistency(silver["crm_sales_details"]),
+    }
+    return _union([
+        found.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+        for name, found in findings.items()
+    ])
+
+
 def _text_columns(table: str) -> list[str]:
     return [f.name for f in BRONZE[table] if f.dataType.simpleString() == "string"]
 

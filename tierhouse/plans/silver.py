@@ -8,12 +8,14 @@ the other four are single map stages.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tierhouse.functions import (
+    beyond_range,
     category_id,
     decode_erp_gender,
     decode_gender,
@@ -33,7 +35,7 @@ from tierhouse.operators import close_versions, latest_per_key
 from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp, run_times
 from tierhouse.schemas import BRONZE, SILVER
 from tierhouse.session import new_run_id, shared_folder
-from tierhouse.sinks import Warehouse
+from tierhouse.sinks import Version, Warehouse
 from tierhouse.sources import read_bronze
 
 TABLES = list(SILVER)
@@ -156,18 +158,31 @@ def nondate_cells(bronze_sales: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(SALES_DATES)}, {stacked}) as (column_name, cells)")
 
 
-def publish_sales(warehouse: Warehouse, bronze_sales: DataFrame, run_id: str, run_ts: dt.datetime) -> None:
-    """Publish the clean sales lines and, as `silver._nondate_cells`, the counts of `nondate_cells`.
+def write_sales(warehouse: Warehouse, bronze_sales: DataFrame, run_id: str, run_ts: dt.datetime) -> list[Version]:
+    """Write the clean sales lines and what the load has to say about them, to be published together.
 
-    The tasks that write the lines also count, so the raw lines are read once.
+    `silver._nondate_cells` holds the counts of `nondate_cells`. `silver._oversized_sales` lists the raw lines
+    whose repaired amount or price doesn't fit and is NULL. The tasks that write the clean lines also count both,
+    so the raw lines are read once, and once more only if there are oversized ones.
     """
     counted = Observation()
+    too_big = beyond_range(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
     counts = [F.count_if(is_nondate_yyyymmdd(F.col(c))).alias(c) for c in SALES_DATES]
-    clean = clean_sales(bronze_sales.observe(counted, *counts), run_ts)
-    warehouse.publish(clean, "silver", "crm_sales_details", run_id, SILVER["crm_sales_details"])
-    cells = [(c, int(counted.get[c])) for c in SALES_DATES]
-    warehouse.publish(
-        warehouse.spark.createDataFrame(cells, "column_name string, cells bigint"), "silver", "_nondate_cells", run_id)
+    clean = clean_sales(bronze_sales.observe(counted, *counts, F.count_if(too_big).alias("oversized")), run_ts)
+    versions = [warehouse.write(clean, "silver", "crm_sales_details", run_id, SILVER["crm_sales_details"])]
+    cells = warehouse.spark.createDataFrame([(c, int(counted.get[c])) for c in SALES_DATES], "column_name string, cells bigint")
+    versions.append(warehouse.write(cells, "silver", "_nondate_cells", run_id))
+    oversized = bronze_sales.where(too_big) if counted.get["oversized"] else warehouse.spark.createDataFrame([], bronze_sales.schema)
+    versions.append(warehouse.write(oversized, "silver", "_oversized_sales", run_id))
+    return versions
+
+
+class FailedChecks(ValueError):
+    """Clean tables stay unpublished because of these checks, given with their numbers of violations."""
+
+    def __init__(self, violations: dict[str, int]):
+        super().__init__(", ".join(f"{name}: {n}" for name, n in sorted(violations.items())))
+        self.violations = violations
 
 
 def load_silver(
@@ -178,12 +193,18 @@ def load_silver(
     as_of: dt.date | None = None,
     run_ts: dt.datetime | None = None,
     strict: bool = False,
+    check: Callable[[dict[str, DataFrame]], DataFrame] | None = None,
 ) -> DataFrame:
     """Build and publish the six silver tables; audit each table and the layer.
 
     Birth dates after `as_of` (today, if not given) become NULL. Sales dates that look like yyyymmdd but
     are no calendar date become NULL and are counted in `silver._nondate_cells`. With `strict=True` such a
-    date fails the load instead (before any table is written).
+    date fails the load instead (before any table is written). Sales lines whose amount doesn't fit its column
+    keep their row with a NULL amount and are listed in `silver._oversized_sales`.
+
+    `check` is given the six tables when they are written but not published, and returns (check_name,
+    violations). If there is a violation, no table is published and FailedChecks names the checks. Otherwise
+    all tables are published at once.
 
     Returns one row per table: table_name, rows_read, rows_written. Tables this run already published
     (a restart) are not written again. On failure a 'failed' audit row is recorded and the error
@@ -198,19 +219,28 @@ def load_silver(
                 if bad:
                     raise ValueError(f"sales dates that are no calendar date: {[tuple(r) for r in bad]}")
                 load.rows = len(SALES_DATES)
-        silver = build_silver(bronze, as_of, stamp)
+        silver, unpublished = build_silver(bronze, as_of, stamp), {}
         for name in TABLES:
             with warehouse.audited(run_id, "silver", name) as load:
-                if not warehouse.is_committed("silver", name, run_id):
+                if warehouse.is_committed("silver", name, run_id):
+                    load.rows = warehouse.rows("silver", name, run_id)
+                else:
                     if name == "crm_sales_details":
-                        publish_sales(warehouse, sales, run_id, stamp)
+                        versions = write_sales(warehouse, sales, run_id, stamp)
+                    else:
+                        versions = [warehouse.write(silver[name], "silver", name, run_id, SILVER[name])]
+                    load.rows = versions[0].rows
+                    if check is None:
+                        warehouse.publish_together(versions)
                     else:
-                        warehouse.publish(silver[name], "silver", name, run_id, SILVER[name])
-                load.rows = warehouse.rows("silver", name)
+                        unpublished[name] = versions
                 out.append((name, bronze[name].count(), load.rows))
-        if not warehouse.is_committed("silver", "_nondate_cells", run_id):
-            # An earlier start of this run stopped between the sales lines and their counts.
-            warehouse.publish(nondate_cells(sales), "silver", "_nondate_cells", run_id)
+        if unpublished:
+            written = {t: warehouse.open(unpublished[t][0]) if t in unpublished else warehouse.read("silver", t, run_id) for t in TABLES}
+            failed = {r["check_name"]: r["violations"] for r in check(written).where("violations > 0").collect()}
+            if failed:
+                raise FailedChecks(failed)
+            warehouse.publish_together(chain.from_iterable(unpublished.values()))
         layer.rows = sum(written for _, _, written in out)
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
 
@@ -241,7 +271,7 @@ def silver_crm_prd_info(spark: SparkSession, folder: str) -> DataFrame:
 def silver_crm_sales_details(spark: SparkSession, folder: str) -> DataFrame:
     """Job: clean CRM sales lines of `folder` and publish the silver table, with counts of dates that are none."""
     wh = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
-    publish_sales(wh, read_bronze(spark, folder, "crm_sales_details"), new_run_id(), run_stamp(DEFAULT_AS_OF))
+    wh.publish_together(write_sales(wh, read_bronze(spark, folder, "crm_sales_details"), new_run_id(), run_stamp(DEFAULT_AS_OF)))
     return wh.read("silver", "crm_sales_details")
 
 
