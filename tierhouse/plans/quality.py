@@ -183,7 +183,7 @@ def date_order_products(bronze_prd: DataFrame, silver_prd: DataFrame) -> DataFra
     ])
 
 
-def _ordered_late() -> Column:
+def ordered_late() -> Column:
     late = (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
     return F.coalesce(late, F.lit(False))
 
@@ -191,7 +191,7 @@ def _ordered_late() -> Column:
 def date_order_sales(bronze_sales: DataFrame, silver_sales: DataFrame) -> DataFrame:
     """Per layer, sales lines ordered after they shipped or fell due (both layers always present)."""
     def count(df: DataFrame, layer: str) -> DataFrame:
-        return df.agg(F.lit(layer).alias("layer"), F.count_if(_ordered_late()).alias("violations"))
+        return df.agg(F.lit(layer).alias("layer"), F.count_if(ordered_late()).alias("violations"))
     return count(bronze_sales, "bronze").unionByName(count(silver_sales, "silver"))
 
 
@@ -265,7 +265,7 @@ def silver_violations(silver: Mapping[str, DataFrame], as_of: dt.date) -> DataFr
         "chk_value_range_cost": value_range_cost(none["crm_prd_info"], silver["crm_prd_info"]),
         "chk_birthdate_range": birthdate_range(none["erp_cust_az12"], silver["erp_cust_az12"], as_of),
         "chk_date_order_products": date_order_products(none["crm_prd_info"], silver["crm_prd_info"]),
-        "chk_date_order_sales": silver["crm_sales_details"].where(_ordered_late()),
+        "chk_date_order_sales": silver["crm_sales_details"].where(ordered_late()),
         "chk_sales_consistency": sales_consistency(silver["crm_sales_details"]),
     }
     return _union([
@@ -306,7 +306,7 @@ def raw_sales_violations(bronze_sales: DataFrame) -> DataFrame:
         *[violation("chk_text_length", c, over_length(F.col(c), MOST_CHARACTERS)) for c in _text_columns("crm_sales_details")],
         *[violation("chk_nondate_yyyymmdd", c, is_nondate_yyyymmdd(F.col(c))) for c in SALES_DATES],
         *[violation("chk_untrimmed", c, is_untrimmed(F.col(c))) for c in watched],
-        violation("chk_date_order_sales_bronze", "sls_order_dt", _ordered_late()),
+        violation("chk_date_order_sales_bronze", "sls_order_dt", ordered_late()),
     )
     values = (
         bronze_sales.select(F.explode(F.array_compact(found)).alias("found"))
@@ -419,7 +419,7 @@ class Checks:
         del watched[("bronze", "crm_sales_details")]
         checks["chk_untrimmed"] = untrimmed(watched)
         checks["chk_text_length"] = text_length({t: df for t, df in self.bronze.items() if t != "crm_sales_details"})
-        clean_late = self.silver("crm_sales_details").agg(F.count_if(_ordered_late()).alias("violations"))
+        clean_late = self.silver("crm_sales_details").agg(F.count_if(ordered_late()).alias("violations"))
         none = self.spark.range(1).select(
             F.explode(F.array(*map(F.lit, ["chk_invalid_yyyymmdd", "chk_nondate_yyyymmdd", "chk_date_order_sales_bronze"])))
             .alias("check_name"), F.lit(0).cast("bigint").alias("violations"))

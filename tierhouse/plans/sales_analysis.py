@@ -1,12 +1,13 @@
-"""Sales reports that need more than the flat sales table: cohorts, margins and market baskets."""
+"""Sales reports that need more than the flat sales table: cohorts, margins, market baskets and reconciliation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierhouse.plans.gold import customers_unkeyed, products_unkeyed
 from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp
-from tierhouse.plans.silver import clean_customers, clean_products, clean_sales, read_bronze
+from tierhouse.plans.silver import build_silver, clean_customers, clean_products, clean_sales, read_bronze, read_bronze_tables
 from tierhouse.session import new_run_id, shared_folder
 from tierhouse.sinks import Warehouse
 
@@ -72,6 +73,31 @@ def products_together(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_reconciliation(bronze_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per order month in every layer, and what changes it on the way.
+
+    `customers` and `products` hold the rows of the gold dimensions, with or without surrogate keys. A sales line
+    is in the fact once per pair of rows that match it, so it is enough to count the matches per key: the lines
+    are read once and never multiplied.
+    """
+    raw = F.coalesce("sls_sales", F.lit(0)).cast("long")
+    lines = clean_sales(bronze_sales.withColumn("raw", raw), run_stamp(DEFAULT_AS_OF), keep=("raw",))
+    for side, dimension, key, sales_key in (("c", customers, "customer_id", "sls_cust_id"), ("p", products, "product_number", "sls_prd_key")):
+        matches = dimension.groupBy(F.col(key).alias(sales_key)).agg(F.count(F.lit(1)).alias(side))
+        lines = lines.join(matches, sales_key, "left")
+    amount = F.coalesce(F.col("sls_sales"), F.lit(0)).cast("long")
+    times = F.coalesce("c", F.lit(1)) * F.coalesce("p", F.lit(1))
+    unassigned = F.when(F.col("c").isNull() | F.col("p").isNull(), amount * times).otherwise(0)
+    return (
+        lines.groupBy(F.trunc("sls_order_dt", "month").alias("order_month"))
+        .agg(F.count(F.lit(1)).alias("source_lines"), F.sum(times).alias("gold_lines"), F.sum("raw").alias("source_amount"),
+             F.sum(amount).alias("silver_amount"), F.sum(amount * times).alias("gold_amount"), F.sum(unassigned).alias("unassigned_amount"))
+        .select("order_month", "source_lines", "gold_lines", "source_amount", "silver_amount", "gold_amount",
+                (F.col("silver_amount") - F.col("source_amount")).alias("repaired_amount"),
+                (F.col("gold_amount") - F.col("silver_amount")).alias("fanout_amount"), "unassigned_amount")
+    )
+
+
 def _written(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
     warehouse = Warehouse(spark, f"{shared_folder(spark)}/tierhouse-{new_run_id()}", new=True)
     warehouse.publish(report, "gold", name, new_run_id())
@@ -97,3 +123,12 @@ def report_product_margin(spark: SparkSession, folder: str) -> DataFrame:
 def report_products_together(spark: SparkSession, folder: str) -> DataFrame:
     """Job: products bought in the same order, written as a table."""
     return _written(spark, "report_products_together", products_together(read_bronze(spark, folder, "crm_sales_details")))
+
+
+def report_sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Job: revenue per month from the raw sales lines to the fact, written as a table."""
+    bronze = read_bronze_tables(spark, folder)
+    silver = build_silver(bronze, DEFAULT_AS_OF, run_stamp(DEFAULT_AS_OF))
+    customers = customers_unkeyed(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    products = products_unkeyed(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    return _written(spark, "report_sales_reconciliation", sales_reconciliation(bronze["crm_sales_details"], customers, products))

@@ -93,8 +93,11 @@ def clean_products(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
     )
 
 
-def clean_sales(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Decode the three integer dates and repair sales amount and price from the raw values."""
+def clean_sales(bronze: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decode the three integer dates and repair sales amount and price from the raw values.
+
+    Further columns of `bronze` named in `keep` stay as they are.
+    """
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return bronze.select(
         "sls_ord_num",
@@ -105,6 +108,7 @@ def clean_sales(bronze: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "sls_quantity",
         repair_price(s, q, p).alias("sls_price"),
         _stamp(run_ts),
+        *keep,
     )
 
 
