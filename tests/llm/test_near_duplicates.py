@@ -63,6 +63,16 @@ def test_large_bucket_in_blocks(spark, monkeypatch):
     assert rows_of(group_near_duplicates(documents(spark, texts))) == plain(texts)
 
 
+def test_a_family_of_copies_beside_strangers(spark, monkeypatch):
+    """Copies are compared with the texts that share their buckets, but not with each other."""
+    monkeypatch.setattr("tierhouse.llm.near_duplicates.BLOCK", 16)
+    base = prose(300, 1).split()
+    # Texts that share a third of the family's words meet it in some buckets without being similar.
+    texts = [(i, " ".join([*base, f"copy{i}"])) for i in range(10, 210)]
+    texts += [(i, " ".join(base[:100] + prose(200, i).split())) for i in range(8)] + [(300, " ".join(base[:240] + ["x"] * 5))]
+    assert rows_of(group_near_duplicates(documents(spark, texts))) == plain(texts)
+
+
 def test_each_text_of_an_id_links(spark):
     a, b, c, d = (prose(60, 70 + i) for i in range(4))
     texts = [(1, a), (5, a), (5, b), (9, altered(b, 1, 1)), (2, c), (3, d), (7, c), (7, d), (8, d), (20, "")]

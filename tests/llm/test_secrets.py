@@ -19,6 +19,25 @@ TEXTS = [
 ]
 
 
+# The base kinds: expression, whether letters stand for either case, what is measured, and its least length.
+BASE = [
+    ("assign", r"""(?a)(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])"""
+               r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+    ("access", r"AKIA[A-Z0-9]+", 0, 20),
+    ("hex", r"[0-9a-f]+", 0, 24),
+]
+
+
+def base_columns(rows):
+    """Counts and digest of the base kinds."""
+    out = []
+    for i, text in rows:
+        spans = sorted((m.start(), k, m.end()) for k, (_, p, group, least) in enumerate(BASE) for m in re.finditer(p, text or "") if len(m[group]) >= least)
+        digest = hashlib.sha256(",".join(f"{BASE[k][0]}:{s}:{e}" for s, k, e in spans).encode()).hexdigest()
+        out.append((i, *[sum(k == x for _, x, _ in spans) for k in range(3)], digest))
+    return sorted(out, key=str)
+
+
 def plain(rows):
     out = []
     for i, text in rows:
@@ -39,7 +58,8 @@ def rows_of(df):
 
 
 def test_spans_equal_a_full_scan(spark):
-    assert rows_of(digest_secrets(find_secrets(documents(spark, TEXTS + ODD)))) == plain(TEXTS + ODD)
+    found = rows_of(digest_secrets(find_secrets(documents(spark, TEXTS + ODD))))
+    assert found == plain(TEXTS + ODD) and sorted((r[:5] for r in found), key=str) == base_columns(TEXTS + ODD)
     assert {s.split(":")[0] for r in plain(TEXTS) for s in r[5].split(",") if s} == {r.kind for r in RULES}
 
 
@@ -57,4 +77,5 @@ def test_no_documents(spark):
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_given_documents(spark, name):
     docs = given(spark, name, "documents")
-    assert rows_of(digest_secrets(find_secrets(docs))) == plain([(r["doc_id"], r["text"]) for r in docs.collect()])
+    found, rows = rows_of(digest_secrets(find_secrets(docs))), [(r["doc_id"], r["text"]) for r in docs.collect()]
+    assert found == plain(rows) and sorted((r[:5] for r in found), key=str) == base_columns(rows)

@@ -8,7 +8,8 @@ containment instead:
   sketch is the k smallest hashes of its shingles, with k one more than the shingles that a document
   may lack of the largest item of the class. So every document that contains the item has a hash of
   the sketch.
-- A document sends only hashes up to the largest in any sketch to the lookup.
+- A document's hashes first meet a filter, a table with one place for each of the first bits of a hash. Only
+  those whose place some sketch has set go to the lookup.
 - Each found pair is verified with the exact shingle sets of both texts.
 
 Everything runs as built-in functions. The sketches grow with the benchmark, not with the corpus, and
@@ -21,6 +22,8 @@ never reported; of rows that share an id, the best match counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +54,20 @@ def _with_shingles(texts: DataFrame, text: str, widths: list[int]) -> DataFrame:
     return texts.withColumn("words", _words(text)).withColumn("shingles", shingles).drop("words")
 
 
+def _filter_of(sketches: DataFrame, hashes: int) -> Callable[[Column], Column]:
+    """A condition that is true for every hash of `sketches`, and for few others.
+
+    It has 64 places per hash at least, up to 16 million; a benchmark of more than 250,000 hashes lets more pass.
+    """
+    bits = min(max(16, (64 * hashes).bit_length()), 24)
+    place = lambda h: F.shiftrightunsigned(h, 64 - bits).cast("int")
+    taken = bytearray(1 << bits)
+    for row in sketches.select(place(F.col("hash"))).distinct().toLocalIterator():
+        taken[row[0]] = 1
+    table, set_ = F.lit(bytes(taken)), F.lit(b"\x01")
+    return lambda h: F.substr(table, place(h) + 1, F.lit(1)) == set_
+
+
 def find_contained(
     docs: DataFrame,
     items: DataFrame,
@@ -73,18 +90,17 @@ def find_contained(
     sketches = settle(
         sets.select("item_id", "width", F.explode(F.slice("item_shingles", F.lit(1), F.least("n", sketch_size))).alias("hash"))
     )
-    reach, widths = sketches.agg(F.max("hash"), F.sort_array(F.collect_set("width"))).first()
-    if reach is None:
-        reach, widths = -(2**63), [SHINGLE_WORDS]
+    hashes, widths = sketches.agg(F.count("hash"), F.sort_array(F.collect_set("width"))).first()
+    in_filter = _filter_of(sketches, hashes)
     bodies = docs.select(F.col(doc_id).alias("doc_id"), text).where(F.col(doc_id).isNotNull())
     candidates = settle(
-        _with_shingles(bodies, text, widths)
-        .select("doc_id", F.explode(F.filter("shingles", lambda h: h <= F.lit(reach))).alias("hash"))
+        _with_shingles(bodies, text, widths or [SHINGLE_WORDS])
+        .select("doc_id", F.explode(F.filter("shingles", in_filter)).alias("hash"))
         .join(sketches.drop("width"), "hash").select("doc_id", "item_id").distinct()
     )
     suspects = settle(candidates.select("doc_id").distinct())
     return (
-        _with_shingles(bodies.join(small_side(suspects), "doc_id", "left_semi"), text, widths)
+        _with_shingles(bodies.join(small_side(suspects), "doc_id", "left_semi"), text, widths or [SHINGLE_WORDS])
         .select("doc_id", "shingles")
         .join(candidates, "doc_id").join(sets.drop("width"), "item_id")
         .select("doc_id", "item_id", (F.size(F.array_intersect("item_shingles", "shingles")) / F.col("n")).alias("containment"))

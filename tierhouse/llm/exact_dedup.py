@@ -5,7 +5,7 @@ that out by grouping whole texts would shuffle the whole corpus, so the work is
 
 1. Every document gets a 48-bit fingerprint of its normalised text. The rows of a partition form
    blocks of a million.
-2. A block sends each owner (one per shuffle partition, each with its own range of fingerprints) the
+2. A block sends each owner (their number grows with the corpus, and each has its own range of fingerprints) the
    sorted distinct fingerprints of that range, Golomb-coded: about four bytes a document.
 3. An owner sends each block a bitmap that says which of these another block also has.
 4. Only the texts behind marked fingerprints, the suspects, are shuffled and grouped by their bytes. A
@@ -31,6 +31,8 @@ from tierhouse.sources.tables import read_table
 
 PRINT_BITS = 48
 BLOCK_BITS = 20
+# Fingerprints that one owner compares, about; there are at least as many owners as shuffle partitions.
+OWNED = 4_000_000
 
 _MESSAGE = "block long, owner int, n int, width int, unary binary, remainders binary"
 _BITMAP = "block long, owner int, shared binary"
@@ -100,13 +102,13 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     keep_id is the smallest id among the documents with the same text, group_size their number, and
     kept is true for the one row that stays.
     """
-    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prints = settle(
         docs.select(F.col(doc_id).alias("doc_id"), F.sha2(normalised(text), 256).alias("text_sha256"))
         .withColumn("print", F.conv(F.substring("text_sha256", 1, PRINT_BITS // 4), 16, 10).cast("long"))
         .withColumn("row", F.monotonically_increasing_id())
         .withColumn("block", F.shiftright("row", BLOCK_BITS))
     )
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), prints.count() // OWNED + 1)
     # The bits of a bitmap are numbered by the fingerprints sent, so both sides take the same rows.
     named = prints.select("block", "doc_id", "print").where(F.col("doc_id").isNotNull())
     bitmaps = (
@@ -125,11 +127,14 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         .where(F.col("group_size") > 1)
         .select(F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size")
     )
+    suspected = small_side(suspects)
+    alone = prints.join(suspected, "doc_id", "left_anti").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256")
     # Before the join, so that the join comes last and Spark can split the copies of one text.
     same_id = Window.partitionBy("doc_id", "text_sha256").orderBy("row")
-    found = F.col("doc_id").isNotNull() & F.col("group_size").isNotNull()
+    found = F.col("group_size").isNotNull()
     return (
-        prints.withColumn("turn", F.row_number().over(same_id))
+        prints.join(suspected, "doc_id", "left_semi").withColumn("turn", F.row_number().over(same_id))
         .join(groups, "text_sha256", "left")
         .select(
             "doc_id",
@@ -138,6 +143,7 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             F.when(found, (F.col("keep_id") == F.col("doc_id")) & (F.col("turn") == 1)).otherwise(F.lit(True)).alias("kept"),
             "text_sha256",
         )
+        .unionByName(alone)
     )
 
 

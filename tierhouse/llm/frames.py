@@ -11,8 +11,8 @@ from tierhouse.session import shared_folder
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Most rows of (id, id) that are sent to every executor: about 16 MB.
-BROADCAST_ROWS = 1_000_000
+# Largest table that is sent to every executor.
+BROADCAST_BYTES = 16_000_000
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -21,12 +21,15 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(ids: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """`ids` (a settled table of ids) marked for broadcast if it has at most `rows` rows.
+def small_side(ids: DataFrame, most_bytes: int | None = None) -> DataFrame:
+    """`ids` (a settled table) marked for broadcast if it takes at most `most_bytes` (BROADCAST_BYTES if not given).
 
-    A larger table is returned as it is, and the join shuffles both sides.
+    A larger table is returned as it is, and the join shuffles both sides. Numbers count eight bytes.
     """
-    return F.broadcast(ids) if ids.count() <= rows else ids
+    varying = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in ids.schema if f.dataType.simpleString() in ("string", "binary")]
+    row = sum(varying, F.lit(8 * len(ids.columns)))
+    size = ids.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(ids) if size <= (BROADCAST_BYTES if most_bytes is None else most_bytes) else ids
 
 
 def free_name(df: DataFrame, name: str) -> str:

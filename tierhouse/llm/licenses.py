@@ -34,7 +34,8 @@ class Template:
     base: bool = False
 
 
-# Short notices as authors put them into files, each around its mandatory key phrase.
+# Notices as authors put them into files, each around its mandatory key phrase. A full license text is known by
+# a phrase of its own, so that it gets its label also where it doesn't name itself.
 TEMPLATES = (
     Template("mit", "mit license", "released under the mit license", True),
     Template("apache", "apache license", "licensed under the apache license version 2 0", True),
@@ -51,6 +52,24 @@ TEMPLATES = (
     Template("cc-by-sa", "licensed under cc by sa", "licensed under cc by sa 4 0"),
     Template("unlicense", "released into the public domain",
              "this is free and unencumbered software released into the public domain"),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
+             "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    Template("apache", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable",
+             "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    Template("gpl", "to protect your rights we need to",
+             "to protect your rights we need to prevent others from denying you these rights or asking you to surrender the rights"),
+    Template("lgpl", "you may convey a combined work under terms of your choice",
+             "you may convey a combined work under terms of your choice that taken together effectively do not restrict modification"),
+    Template("agpl", "must prominently offer all users interacting with it remotely through a computer network",
+             "must prominently offer all users interacting with it remotely through a computer network an opportunity to receive the corresponding source"),
+    Template("mpl", "covered software is provided under this license on an as is basis",
+             "covered software is provided under this license on an as is basis without warranty of any kind"),
+    Template("boost", "to any person or organization obtaining a copy of the software and accompanying documentation",
+             "to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    Template("zlib", "in no event will the authors be held liable for any damages arising from the use of this software",
+             "in no event will the authors be held liable for any damages arising from the use of this software"),
+    Template("cc0", "dedicated the work to the public domain by waiving all of his or her rights",
+             "dedicated the work to the public domain by waiving all of his or her rights to the work worldwide"),
 )
 
 
@@ -86,7 +105,7 @@ def _starts(template: Template, rarity: dict[str, float]) -> Column:
     return F.filter(places, lambda s: (s >= 0) & (F.slice(words, F.greatest(s, F.lit(0)) + 1, len(phrase)) == _texts(phrase)))
 
 
-def _score(template: Template, rarity: dict[str, float]) -> Column:
+def _score(template: Template, places: str, rarity: dict[str, float]) -> Column:
     """Share of the notice, weighted by rarity, that stands around the best place of the phrase; 0 without a place."""
     notice = template.notice.split()
     gap = len(re.split(rf"\b{re.escape(template.phrase)}\b", template.notice)[0].split())
@@ -99,7 +118,7 @@ def _score(template: Template, rarity: dict[str, float]) -> Column:
             held = held + F.when((at >= 0) & (F.get(words, at) == word), F.lit(rarity[word] / total)).otherwise(0.0)
         return held
 
-    return F.coalesce(F.array_max(F.transform(template.label, around)), F.lit(0.0))
+    return F.coalesce(F.array_max(F.transform(places, around)), F.lit(0.0))
 
 
 def scan_licenses(
@@ -119,15 +138,16 @@ def scan_licenses(
         F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at"))), lambda p: p["word"].isin(anchors)
     )
     none = F.array().cast("array<struct<word:string,at:int>>")
-    base = [t.label for t in templates if t.base]
-    starts = F.concat(*[F.col(label) for label in base])
-    names = lambda labels: F.array_join(
-        F.array_sort(F.array_compact(F.array(*[F.when(F.size(x) > 0, F.lit(x)) for x in labels]))), ","
+    places = {f"places_{i}": t for i, t in enumerate(templates)}
+    base = {c: t for c, t in places.items() if t.base}
+    starts = F.concat(*[F.col(c) for c in base])
+    names = lambda found: F.array_join(
+        F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(F.size(c) > 0, F.lit(t.label)) for c, t in found.items()])))), ","
     )
     return (
         docs.select(F.col(doc_id).alias("doc_id"), _words(text).alias("words"))
         .withColumn("posts", F.when(F.arrays_overlap("words", _texts(rarest)), posts).otherwise(none))
-        .withColumns({t.label: _starts(t, rarity) for t in templates})
+        .withColumns({c: _starts(t, rarity) for c, t in places.items()})
         .select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
@@ -135,8 +155,8 @@ def scan_licenses(
             F.array_min(starts).cast("long").alias("first_word"),
             F.array_max(starts).cast("long").alias("last_word"),
             names(base).alias("base_labels"),
-            names([t.label for t in templates]).alias("labels"),
-            F.greatest(*[_score(t, rarity) for t in templates]).alias("score"),
+            names(places).alias("labels"),
+            F.greatest(*[_score(t, c, rarity) for c, t in places.items()]).alias("score"),
         )
         .withColumn("score", F.least("score", F.lit(1.0)))
     )

@@ -21,8 +21,10 @@ of its pairs:
 
 1. In each bucket (documents with equal part) every document is compared with the one of smallest id.
    Verified links join the copies of a text into components.
-2. Only documents of a bucket that are still in different components are compared with each other, block
-   by block. Only pairs that pass the Hamming filter leave the task.
+2. Only documents of a bucket that are still in different components are compared with each other. Those
+   of its largest component are compared with the others alone, never among themselves, so a family of
+   copies costs its size times the number of strangers in its buckets. This goes block by block, and only
+   pairs that pass the Hamming filter leave the task.
 
 Equal sets are represented by one document from the start. Only an id with several different sets stays in
 the search with all of them, because each may link with other documents.
@@ -126,27 +128,28 @@ def _alike(a: str, b: str, similarity: float) -> Column:
 def _compare(similarity: float):
     """Pairs of a bucket's documents that are in different components and may be similar.
 
-    The rows arrive sorted by bucket and cell. A cell of two blocks compares only across them. A pair that
-    meets in several buckets is compared in the first one only.
+    The rows arrive sorted by bucket and cell. A cell of two blocks compares only across them, going through
+    the smaller one. A pair that meets in several buckets is compared in the first one only.
     """
 
     def pairs_of(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         ids, comp, n = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
         block, band = rows["block"].to_numpy(), int(rows["band"].iloc[0])
-        across = rows["low"].iloc[0] != rows["high"].iloc[0]
+        in_low = block == rows["low"].iloc[0]
+        few, many = sorted((np.flatnonzero(in_low), np.flatnonzero(~in_low)), key=len)
+        if rows["low"].iloc[0] == rows["high"].iloc[0]:
+            few, many = np.arange(len(ids)), None
         bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
         parts, here = np.stack(rows["parts"].to_numpy()), rows["part"].iloc[0]
         left, right = [], []
-        for i in range(len(ids) - 1):
-            later = slice(i + 1, None)
+        for i in few:
+            later = np.arange(i + 1, len(ids)) if many is None else many
             differing = (n[later] + n[i]) * ((1 - similarity) / (1 + similarity)) + 1e-6
             seen = differing * PARTS / 2.0**band
             most = differing if 2**band <= PARTS else seen + 6 * np.sqrt(seen) + 1
             near = np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1) <= most
             near &= comp[later] != comp[i]
-            if across:
-                near &= block[later] != block[i]
-            found = np.flatnonzero(near) + i + 1
+            found = later[near]
             first = np.argmax((parts[found] == parts[i]) & (parts[i] != 0), axis=1)
             found = found[parts[i][first] == here]
             left.append(np.full(len(found), ids[i]))
@@ -236,14 +239,20 @@ def group_near_duplicates(
     placed = members.join(joined, F.col("doc_id") == F.col("node"), "left").select(
         "part", "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
     unsettled = settle(
-        placed.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"))
-        .where(F.col("low") < F.col("high")).select("part", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+        placed.groupBy("part", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("part")
+        .agg(F.max(F.struct("size", "component")).alias("largest"), F.sum("size").alias("size"))
+        .where(F.col("size") > F.col("largest.size"))
+        .select("part", F.col("largest.component").alias("largest"), blocks(F.col("size") - F.col("largest.size")).alias("others"),
+                blocks(F.col("largest.size")).alias("of_largest"))
     )
+    # The blocks of the largest component follow those of the others, and meet only these.
+    hashed, in_largest = F.xxhash64("doc_id"), F.col("component") == F.col("largest")
     cells = (
         placed.join(small_side(unsettled), "part").join(bits, ["doc_id", "band"])
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", F.when(in_largest, F.col("others") + F.pmod(hashed, "of_largest")).otherwise(F.pmod(hashed, "others")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") + F.when(in_largest, 0).otherwise(F.col("of_largest")) - 1)))
         .select("part", "band", "doc_id", "component", "n_shingles", "bits", "parts", "block",
                 F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )

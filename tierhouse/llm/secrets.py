@@ -42,7 +42,7 @@ RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          base=True, any_case=True, least=6, measured=2),
     Rule("access", r"AKIA[A-Z0-9]+", base=True, least=20),
-    Rule("hex", r"[0-9a-f]+", base=True, least=24),
+    Rule("hex", r"[0-9a-f]{24,}", base=True),
     Rule("repository", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("webtoken", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),

@@ -51,7 +51,7 @@ REMEMBERED_CHARS = 20_000_000
 # Characters that are cut into pieces at a time: many short texts, or a part of a long one.
 PART = 500_000
 # New pieces that the second tokenizer gets as one text.
-RUN = 100
+RUN = 20
 # Pairs that a task counts before it sends them on.
 COUNTED = 2_000_000
 
@@ -125,6 +125,7 @@ class Aligner:
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in own]) for own in (self.a_bytes, self.b_bytes))
+        self.as_text = [f"{i}{mark}" for i in range(max(map(len, (self.a_bytes, self.b_bytes)))) for mark in ",|,;"]
         self._forget()
 
     def _forget(self) -> None:
@@ -182,12 +183,12 @@ class Aligner:
 
     def _written(self, ids_a, ids_b, ends_a, ends_b, group_ends, first_token: list[int]) -> list[str]:
         """The groups of each piece, each with `;` behind it."""
-        sides = []
-        for ids, ends, last in ((ids_a, ends_a, "|"), (ids_b, ends_b, ";")):
-            group = np.searchsorted(group_ends, ends)
-            sides.append((2 * group + len(sides), [f"{i}{last if e else ','}" for i, e in zip(ids.tolist(), (group_ends[group] == ends).tolist())]))
-        tokens = sides[0][1] + sides[1][1]
-        ordered = [tokens[i] for i in np.argsort(np.concatenate([sides[0][0], sides[1][0]]), kind="stable").tolist()]
+        group_a, group_b = np.searchsorted(group_ends, ends_a), np.searchsorted(group_ends, ends_b)
+        # Four ways to write an id, by its side and by whether it is the last one of its group there.
+        tokens = np.concatenate([
+            4 * ids_a + (group_ends[group_a] == ends_a), 4 * ids_b + 2 + (group_ends[group_b] == ends_b)])
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        ordered = list(map(self.as_text.__getitem__, tokens[order].tolist()))
         return ["".join(ordered[i:j]) for i, j in zip(first_token, first_token[1:])]
 
     def _know(self, parts: list[tuple[int, list[str]]]) -> list[tuple[int, list[str]]]:
@@ -236,7 +237,7 @@ class Aligner:
                 whole = whole and own[:, 3].all()
                 sums += own.sum(axis=0)
                 digest.update(written.encode())
-                written = "".join([self.groups[n] for n in numbers])
+                written = "".join(map(self.groups.__getitem__, numbers))
             digest.update(written[:-1].encode())
             yield (*sums.tolist(), digest.hexdigest()) if whole and written else (*[0] * len(_NUMBERS), "")
 

@@ -172,11 +172,12 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"term": terms, "clean": [counts[0][t] for t in terms], "toxic": [counts[1][t] for t in terms]})
 
 
-def learn_lexicon(labelled: DataFrame, least_evidence: float = 25.0, most_terms: int = 1000) -> list[str]:
+def learn_lexicon(labelled: DataFrame, least_evidence: float = 25.0) -> list[str]:
     """Stems (of `text`) that mark `label` 1, strongest first.
 
     Evidence is the log-likelihood ratio of the stem's two document shares; 25 is far beyond what chance
     gives among millions of stems. A stem is left out if another one in the list begins it or is begun by it.
+    The list is as long as the sample of labelled documents makes it.
     """
     totals = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -193,13 +194,16 @@ def learn_lexicon(labelled: DataFrame, least_evidence: float = 25.0, most_terms:
         .where(F.col("toxic") / toxic > 5 * F.col("clean") / clean)
         .withColumn("evidence", 2 * (gain("toxic", toxic) + gain("clean", clean)))
         .where(F.col("evidence") >= least_evidence)
-        .orderBy(F.desc("evidence"), F.desc(F.length("term")), "term").limit(20 * most_terms).collect()
+        .orderBy(F.desc("evidence"), F.desc(F.length("term")), "term").collect()
     )
-    chosen: list[str] = []
+    chosen: dict[str, None] = {}
+    begun: set[str] = set()
     for row in strongest:
-        if len(chosen) < most_terms and not any(row["term"].startswith(t) or t.startswith(row["term"]) for t in chosen):
-            chosen.append(row["term"])
-    return chosen
+        stems = [row["term"][:n] for n in range(1, len(row["term"]) + 1)]
+        if row["term"] not in begun and not any(s in chosen for s in stems):
+            chosen[row["term"]] = None
+            begun.update(stems)
+    return list(chosen)
 
 
 def _featurizer(terms: list[str], model: Logistic | None):
