@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tierhouse.llm.frames import whole_text
 from tierhouse.sources.tables import read_table
 
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+LICENSE_WORD = r"[0-9a-z\x{80}-\x{10FFFF}]++"
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,7 @@ TEMPLATES = (
 
 
 def _words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(whole_text(text)), F.lit(f"({LICENSE_WORD})"), F.lit(1))
+    return F.regexp_extract_all(F.lower(whole_text(text)), F.lit(LICENSE_WORD), F.lit(0))
 
 
 def _texts(words: list[str]) -> Column:
