@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD, documents, given
@@ -28,6 +32,40 @@ def test_sparse_sites_shrink_toward_their_host(spark):
     assert site[10] < 0.2 < 0.8 < site[300] and 0.4 < site[1000] < 0.6 and 0.4 < site[1001] < 0.6
 
 
+def _plain_posterior(rows):
+    """(site rate, score) of (host, path, evidence), document by document from the lists of their sites."""
+    mean = lambda x: sum(x) / len(x)
+    corpus, hosts, paths = [e for *_, e in rows], defaultdict(list), defaultdict(list)
+    for host, path, e in rows:
+        hosts[host].append(e)
+        paths[host, path].append(e)
+
+    def weight(groups):
+        """Documents at which a group counts as much as its parent, from the variances inside and between groups."""
+        n = sum(len(own) for own, _ in groups)
+        inside = max(sum((e - mean(own)) ** 2 for own, _ in groups for e in own) / (n - len(groups)), 1e-9)
+        between = sum(len(own) * (mean(own) - mean(parent)) ** 2 for own, parent in groups)
+        spread = (between - len(groups) * inside) / max(n - sum(len(own) ** 2 / len(parent) for own, parent in groups), 1e-9)
+        return min(1e9, inside / spread) if spread > 0 else 1e9
+
+    of_host = weight([(own, corpus) for own in hosts.values()])
+    of_path = weight([(own, hosts[host]) for (host, _), own in paths.items()])
+    odds = lambda p: math.log(min(max(p, 1e-6), 1 - 1e-6) / (1 - min(max(p, 1e-6), 1 - 1e-6)))
+    for host, path, e in rows:
+        host_rate = (sum(hosts[host]) + of_host * mean(corpus)) / (len(hosts[host]) + of_host)
+        site = (sum(paths[host, path]) - e + of_path * host_rate) / (len(paths[host, path]) - 1 + of_path)
+        yield site, 1 / (1 + math.exp(-(odds(e) - odds(mean(corpus)) + odds(site))))
+
+
+def test_posterior_equals_a_plain_one(spark):
+    docs, labels = given(spark, "sf0.01", "documents"), given(spark, "sf0.01", "labels")
+    rows = score_quality(docs, labels).join(docs.select("doc_id", "source", "lang"), "doc_id").where("source IS NOT NULL").collect()
+    assert len(rows) == docs.count()
+    want = _plain_posterior([(r["source"], r["lang"] or "", r["evidence"]) for r in rows])
+    for r, (site, score) in zip(rows, want):
+        assert r["site_rate"] == pytest.approx(site, abs=1e-6) and r["score"] == pytest.approx(score, abs=1e-6)
+
+
 def test_odd_rows(spark):
     labels = spark.createDataFrame([(900, 0), (903, 1), (903, None), (None, 0), (906, 1)], "doc_id long, quality int")
     docs = documents(spark, ODD)

@@ -120,7 +120,8 @@ def score_quality(
     evidence is the classifier's probability that the text is good, site_rate the rate of its path
     without the document, score the posterior, and kept says whether it reaches `least_score`. Rows
     without a host use the rate of the corpus; rows without a path form one path of their host. A null
-    text counts as empty, and a text without words is judged like the labelled ones of that kind.
+    text counts as empty, and a text without words is judged like the labelled ones of that kind. Rows that
+    share an id are judged one by one, and the label of the id counts for each of their texts.
     """
     model = fit_quality(docs, labels, sample_docs, doc_id, text, label)
     bodies = docs.select(

@@ -233,7 +233,8 @@ def score_toxicity(
 
     Learns from the labelled documents, of which it takes `sample_docs` at most, chosen by a hash of the
     id. Labels other than 0 and 1 are left out. A null text counts as empty and gets the score of a text
-    without hits. Without usable labels every score is one half or less.
+    without hits. Without usable labels every score is one half or less. Rows that share an id are scored one
+    by one, and the label of the id counts for each of their texts.
     """
     known = (
         labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
