@@ -23,11 +23,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from hashlib import sha256
-from itertools import chain, groupby
+from itertools import chain, count, groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -45,14 +45,14 @@ from tierhouse.sources.tables import read_table
 
 # Pairs whose counts every executor holds at once: 16 bytes each, 64 MB.
 BLOCK_PAIRS = 4_000_000
-# Pieces that a task remembers, and their characters, before it starts anew.
+# Pieces that a task remembers, and their characters, before it starts anew. More than two parts can have.
 REMEMBERED = 600_000
 REMEMBERED_CHARS = 20_000_000
 # Characters that are cut into pieces at a time: many short texts, or a part of a long one.
 PART = 500_000
 # New pieces that the second tokenizer gets as one text.
 RUN = 20
-# Pairs that a task counts before it sends them on.
+# Pairs that a task gathers before it adds them up, and sends the sums on if they are half as many.
 COUNTED = 2_000_000
 
 # From a space behind another character, or the start, to the next such space that has a word behind it.
@@ -129,9 +129,11 @@ class Aligner:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.chars = 0
-        self.links: list[tuple[int, ...]] = []
+        # Every piece gets the next number when it is first looked up. The first `known` ones are aligned.
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        self.known = self.chars = 0
+        # The links of piece i are links[starts[i]:starts[i + 1]].
+        self.links, self.starts = np.empty(1 << 16, dtype=np.int64), np.zeros(REMEMBERED + 1, dtype=np.int64)
         self.groups: list[str] = []
         self.sums = np.zeros((REMEMBERED, len(_NUMBERS)), dtype=np.int64)
 
@@ -139,20 +141,16 @@ class Aligner:
         """Align new pieces, as if they were one text."""
         # White space at the end of a text would join the next piece, and the second vocabulary's sign for a
         # space can't be given back.
-        alone = [p for p in pieces if p[-1].isspace() or "▁" in p]
-        if alone:
-            lone = set(alone)
-            pieces = [p for p in pieces if p not in lone]
-        for own in (pieces, *([p] for p in alone)):
-            if own:
-                self._align(own)
+        alone = [i for i, p in enumerate(pieces) if p[-1].isspace() or "▁" in p]
+        for start, end in pairwise(sorted({0, len(pieces), *alone, *(i + 1 for i in alone)})):
+            self._align(pieces[start:end])
 
     def _align(self, pieces: list[str]) -> None:
         ids_a = np.array(self.a.encode_ordinary("".join(pieces)), dtype=np.int64)
         # It puts a space before a text itself, and is slow on very long ones.
         runs = self.b.encode(["".join(pieces[i:i + RUN])[1:] for i in range(0, len(pieces), RUN)], num_threads=1)
         ids_b = np.fromiter(chain.from_iterable(runs), dtype=np.int64)
-        piece_ends = _running(np.fromiter((len(p.encode()) for p in pieces), dtype=np.int64, count=len(pieces)))
+        piece_ends = _running(np.fromiter(map(len, map(str.encode, pieces)), dtype=np.int64, count=len(pieces)))
         if b"".join([self.b_bytes[i] for i in ids_b.tolist()]) != "".join(pieces).encode():
             if len(pieces) > 1:
                 self._align(pieces[:len(pieces) // 2])
@@ -167,14 +165,16 @@ class Aligner:
         first_a, first_b, first_group, first_link = (
             np.searchsorted(ends, piece_ends, side="right") for ends in (ends_a, ends_b, group_ends, cuts))
 
-        known = len(self.numbers)
-        self.numbers.update(zip(pieces, range(known, known + len(pieces))))
+        first, self.known = self.known, self.known + len(pieces)
         self.chars += sum(map(len, pieces))
-        sums = self.sums[known:known + len(pieces)]
-        sums[:, :4] = np.column_stack([np.diff(first) for first in (first_a, first_b, first_group, first_link)])
+        sums = self.sums[first:self.known]
+        sums[:, :4] = np.column_stack([np.diff(own) for own in (first_a, first_b, first_group, first_link)])
         if self.counts is None:
-            as_list, bounds = links.tolist(), first_link.tolist()
-            self.links += [tuple(as_list[i:j]) for i, j in zip(bounds, bounds[1:])]
+            start = self.starts[first]
+            if start + len(links) > len(self.links):
+                self.links = np.concatenate([self.links[:start], np.empty(start + 2 * len(links), dtype=np.int64)])
+            self.links[start:start + len(links)] = links
+            self.starts[first:self.known + 1] = start + first_link
             return
         pairs, which = np.unique(links, return_inverse=True)
         counts, best = self.counts.look_up(pairs)
@@ -191,19 +191,24 @@ class Aligner:
         ordered = list(map(self.as_text.__getitem__, tokens[order].tolist()))
         return ["".join(ordered[i:j]) for i, j in zip(first_token, first_token[1:])]
 
-    def _know(self, parts: list[tuple[int, list[str]]]) -> list[tuple[int, list[str]]]:
-        """The same parts, after their new pieces have been learned."""
-        found = set(chain.from_iterable(pieces for _, pieces in parts))
-        if len(self.numbers) + len(found) > REMEMBERED or self.chars > REMEMBERED_CHARS:
+    def _know(self, parts: list[tuple[int, list[str]]]) -> list[tuple[int, list[int]]]:
+        """The same parts with the numbers of their pieces, after the new ones have been learned."""
+        if self.chars > REMEMBERED_CHARS:
             self._forget()
-        if new := [p for p in found if p not in self.numbers]:
-            self._learn(new)
-        return parts
+        number = self.numbers.__getitem__
+        found = [(n, list(map(number, pieces))) for n, pieces in parts]
+        new = len(self.numbers) - self.known
+        if self.known and len(self.numbers) > REMEMBERED:
+            self._forget()
+            return self._know(parts)
+        if new:
+            self._learn(list(islice(reversed(self.numbers), new))[::-1])
+        return found
 
-    def _pieces(self, texts: Iterable[str | None]) -> Iterator[Iterator[list[str]]]:
-        """For each text its pieces, in lists that are known until the next one is taken."""
+    def _pieces(self, texts: Iterable[str | None]) -> Iterator[Iterator[list[int]]]:
+        """For each text the numbers of its pieces, in lists that are valid until the next one is taken."""
 
-        def known() -> Iterator[tuple[int, list[str]]]:
+        def known() -> Iterator[tuple[int, list[int]]]:
             ahead, chars = [], 0
             for n, text in enumerate(texts):
                 for part in _parts(text):
@@ -217,23 +222,26 @@ class Aligner:
         for _, parts in groupby(known(), key=itemgetter(0)):
             yield map(itemgetter(1), parts)
 
-    def pairs(self, texts: Iterable[str | None]) -> Iterator[set[int]]:
+    def pairs(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The distinct pairs that each text links."""
         for parts in self._pieces(texts):
-            found, whole = set(), True
+            found, whole = [], True
             for part in parts:
-                links = [self.links[self.numbers[p]] for p in set(part)]
-                whole = whole and all(links)
-                found.update(*links)
-            yield found if whole else set()
+                numbers = np.array(part, dtype=np.int64)
+                starts, sizes = self.starts[numbers], self.sums[numbers, 3]
+                whole = whole and sizes.all()
+                ends = np.cumsum(sizes)
+                at = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if part else 0)
+                found.append(np.unique(self.links[at]))
+            found = found[0] if len(found) == 1 else np.unique(np.concatenate(found))
+            yield found if whole else found[:0]
 
     def summaries(self, texts: Iterable[str | None]) -> Iterator[tuple]:
         """Each text's numbers and the hash of its groups."""
         for parts in self._pieces(texts):
             sums, whole, digest, written = np.zeros(len(_NUMBERS), dtype=np.int64), True, sha256(), ""
-            for part in parts:
-                numbers = list(map(self.numbers.__getitem__, part))
-                own = self.sums[numbers]
+            for numbers in parts:
+                own = self.sums[np.array(numbers, dtype=np.int64)]
                 whole = whole and own[:, 3].all()
                 sums += own.sum(axis=0)
                 digest.update(written.encode())
@@ -244,15 +252,27 @@ class Aligner:
 
 def _send_counts(files: Broadcast):
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        aligner, documents = Aligner(*files.value), Counter()
-        as_rows = lambda: pd.DataFrame({"pair": list(documents.keys()), "documents": list(documents.values())}, dtype="int64")
+        aligner = Aligner(*files.value)
+        pairs = documents = np.zeros(0, dtype=np.int64)
+        gathered, size = [], 0
+
+        def add_up() -> tuple[np.ndarray, np.ndarray]:
+            one_each = np.ones(size, dtype=np.int64)
+            distinct, which = np.unique(np.concatenate([pairs, *gathered]), return_inverse=True)
+            return distinct, np.bincount(which, np.append(documents, one_each), len(distinct)).astype(np.int64)
+
         for batch in batches:
-            for pairs in aligner.pairs(batch["text"]):
-                documents.update(pairs)
-                if len(documents) > COUNTED:
-                    yield as_rows()
-                    documents.clear()
-        yield as_rows()
+            for own in aligner.pairs(batch["text"]):
+                gathered.append(own)
+                size += len(own)
+                if size > COUNTED:
+                    pairs, documents = add_up()
+                    gathered, size = [], 0
+                    if 2 * len(pairs) > COUNTED:
+                        yield pd.DataFrame({"pair": pairs, "documents": documents})
+                        pairs = documents = pairs[:0]
+        pairs, documents = add_up()
+        yield pd.DataFrame({"pair": pairs, "documents": documents})
 
     return send
 
