@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -75,6 +76,13 @@ def test_repeat_customers_are_told_apart(silver):
                          repeat_customers(_changed_later(sales), customers, DEFAULT_CUTOFF).select(*columns))
 
 
+def test_repeat_customers_after_an_observed_write(spark, silver):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get["rows"] == 3
+    assert all(0 < r["probability"] < 1 for r in repeat_customers(*silver, DEFAULT_CUTOFF).collect())
+
+
 def test_repeat_customers_of_few_lines(spark):
     customers = spark.createDataFrame([(i, *[None] * 7) for i in (1, 2)], SILVER["crm_cust_info"])
     rows = [("A", "p", 1, dt.date(2025, 6, 1), 1), ("A", "p", 1, dt.date(2025, 6, 1), 1), ("B", "p", 2, dt.date(2025, 5, 1), 1),

@@ -10,7 +10,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +98,9 @@ def repeat_customers(sales: DataFrame, customers: DataFrame, cutoff: dt.date) ->
     now = _customers_at(lines, at)
     if 0 < bought < n:
         model = LogisticRegression(maxIter=50, regParam=1e-4).fit(learned)
-        now = model.transform(features.transform(now)).withColumn("chance", vector_to_array("probability")[1])
+        # As an expression, since tasks can't take a fitted model along once its session has observed a write.
+        margin = sum((F.col(c) * float(w) for c, w in zip(FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+        now = now.withColumn("chance", 1 / (1 + F.exp(-margin)))
     else:
         now = now.withColumn("chance", F.lit((bought + 1) / (n + 2)))
     return now.select("customer_id", "past_orders", "bought_later", F.col("chance").alias("probability"))
