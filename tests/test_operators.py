@@ -13,6 +13,7 @@ from tierhouse.operators import (
     latest_per_key,
     not_in,
     same_multiset,
+    surplus,
 )
 
 
@@ -56,3 +57,10 @@ def test_close_versions(spark):
         "id int, key string, start date")
     got = {r["id"]: r["end"] for r in close_versions(df, "key", "start", "end", ["id"]).collect()}
     assert got == {1: d(2020, 2, 29), 2: d(2020, 2, 29), 3: None, 4: None}
+
+
+def test_surplus_counts_both_directions(spark):
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (3, "z")], "k int, v string")
+    b = spark.createDataFrame([("x", 1), (None, 2), (None, 2), ("z", 3)], "v string, k int")
+    assert sorted(tuple(r) for r in surplus(a, b).collect()) == [(1, "x", 1), (2, None, -1)]
+    assert surplus(a, a).isEmpty() and not same_multiset(a, b)
