@@ -11,7 +11,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tierhouse.plans import bronze
-from tierhouse.sources import parse_extracts, quarantined, typed_rows
+from tierhouse.sources import judged, judged_rows, parse_extracts, quarantined, typed_rows
 from tierhouse.sources.extracts import ENTITIES
 
 # Field kinds per entity: "t" text, or (type, required).
@@ -154,3 +154,13 @@ def test_extract_files(spark, folder):
         got = Counter(tuple(r) for r in getattr(bronze, f"bronze_{spec.table}")(spark, path).collect())
         assert got == accepted[entity], entity
     assert Counter(tuple(r) for r in bronze.bronze_quarantine(spark, path).collect()) == rejected
+
+
+def test_judged_lines_are_the_typed_and_the_quarantined_ones(spark):
+    # Made-up lines: with and without quotes, empty fields at the end, and dates that are none.
+    lines = ['NASAW1,2000-02-29,Male', '"NAS,AW2",2001-02-28,', "AW3,2001-02-29,M", "AW4,2001-2-28,M", "AW5,0001-01-01,M", "AW6,,", "AW7,2001-02-28", "AW8,2001-02-28,M,"]
+    frame = spark.createDataFrame([("source_erp/cust_az12/a.csv", i, t) for i, t in enumerate(lines, 2)], "source_file string, line_no bigint, line string")
+    rows = judged(parse_extracts(frame))
+    found = {tuple(r) for r in judged_rows(rows, ENTITIES["cust_az12"]).collect()}
+    assert found == {("NASAW1", dt.date(2000, 2, 29), "Male"), ("NAS,AW2", dt.date(2001, 2, 28), None), ("AW5", dt.date(1, 1, 1), "M"), ("AW6", None, None)}
+    assert {r["line"][:3] for r in rows.where("accepted = 0").collect()} == {"AW3", "AW4", "AW7", "AW8"}

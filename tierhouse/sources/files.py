@@ -35,12 +35,13 @@ def read_extract_files(spark: SparkSession, root: str) -> DataFrame:
     splits = (
         spark.createDataFrame(counted, "_path string, _start long, _length long, _rows long, _first long")
         .withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+        .withColumn("source_file", F.regexp_replace("_path", r"^.*?/(source_[^/]+/)", "$1"))
     )
     index = F.col("_seq") - F.col("_first")
     same = F.coalesce((index >= 0) & (index < F.col("_rows")), F.lit(False))
     position = F.when(same, F.col("_offset") + index + 1).otherwise(F.raise_error(F.lit("the files were split differently")).cast("long"))
     return raw.join(F.broadcast(splits), _SPLIT, "left").select(
-        F.regexp_replace(F.col("_path"), r"^.*?/(source_[^/]+/)", "$1").alias("source_file"),
+        "source_file",
         position.alias("line_no"),
         "line",
     )
