@@ -110,3 +110,18 @@ def test_untrimmed_counts_only_spaces(spark):
 def test_master_gender(spark, crm, erp, out):
     df = spark.createDataFrame([(crm, erp)], "c string, e string")
     assert df.select(master_gender(F.col("c"), F.col("e"))).collect()[0][0] == out
+
+
+def test_every_day_is_decoded_without_parsing_text(spark):
+    numbers = [y * 10000 + m * 100 + d for y in (1000, 1900, 2000, 2023, 2024, 9999) for m in range(14) for d in range(34)]
+
+    def day(n):
+        try:
+            return dt.date(n // 10000, n // 100 % 100, n % 100)
+        except ValueError:
+            return None
+
+    assert _one(spark, "int", numbers, decode_yyyymmdd) == [day(n) for n in numbers]
+    assert _one(spark, "int", numbers, is_nondate_yyyymmdd) == [day(n) is None for n in numbers]
+    plan = spark.range(1).select(decode_yyyymmdd(F.col("id")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "gettimestamp" not in plan.lower()

@@ -14,8 +14,16 @@ def _digits(c: Column) -> Column:
     return F.length(c.cast("string"))
 
 
+def _has_8_digits(c: Column) -> Column:
+    return c.between(10_000_000, 99_999_999)
+
+
 def _as_calendar_date(c: Column) -> Column:
-    return F.try_to_date(c.cast("string"), "yyyyMMdd")
+    """The date of a positive 8-digit integer, NULL if there is no such day. Arithmetic, as parsing text is slow."""
+    month, day = F.call_function("div", c, F.lit(100)) % 100, c % 100
+    first = F.when(month.between(1, 12), F.make_date(F.call_function("div", c, F.lit(10000)).cast("int"), month.cast("int"), F.lit(1)))
+    date = F.date_add(first, (day - 1).cast("int"))
+    return F.when((day >= 1) & (F.month(date) == month), date)
 
 
 def decode_yyyymmdd(c: Column) -> Column:
@@ -24,7 +32,7 @@ def decode_yyyymmdd(c: Column) -> Column:
     NULL, zero, negative and values without exactly 8 digits give NULL; so does an 8-digit value that
     is no calendar date (month 13, 30 February).
     """
-    return F.when((c > 0) & (_digits(c) == 8), _as_calendar_date(c))
+    return F.when(_has_8_digits(c), _as_calendar_date(c))
 
 
 def is_out_of_range_yyyymmdd(c: Column) -> Column:
@@ -35,5 +43,4 @@ def is_out_of_range_yyyymmdd(c: Column) -> Column:
 
 def is_nondate_yyyymmdd(c: Column) -> Column:
     """True for positive 8-digit values that read as no real Gregorian date."""
-    looks_like = (c > 0) & (_digits(c) == 8)
-    return F.coalesce(looks_like & _as_calendar_date(c).isNull(), F.lit(False))
+    return F.coalesce(_has_8_digits(c) & _as_calendar_date(c).isNull(), F.lit(False))
