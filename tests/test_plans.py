@@ -10,7 +10,9 @@ from tierhouse.plans import reports
 from tierhouse.plans.bronze import read_lines
 from tierhouse.plans.gold import Star
 from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp
+from tierhouse.plans.sales_analysis import product_margin
 from tierhouse.plans.silver import clean_customers, read_bronze_tables
+from tierhouse.schemas import SILVER
 from tierhouse.sources import ENTITIES, parse_entity, typed_rows
 
 
@@ -49,3 +51,9 @@ def test_product_ranking_limits_each_task_before_the_shuffle(spark):
     star = Star(spark, data_dir("sf0.001"))
     plan = _plan(reports.product_ranking(star.flat_plan()))
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
+
+
+def test_margin_sums_lines_per_day_before_it_looks_for_versions(spark):
+    sales, products = (spark.createDataFrame([], SILVER[t]) for t in ("crm_sales_details", "crm_prd_info"))
+    plan = product_margin(sales, products, products.select("prd_id", "prd_key").toDF("prd_id", "raw_key"))._jdf.queryExecution().analyzed().toString()
+    assert plan.index("Join LeftOuter") < plan.index("Aggregate [sls_prd_key")

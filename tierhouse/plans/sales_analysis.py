@@ -36,7 +36,8 @@ def product_margin(sales: DataFrame, products: DataFrame, raw_keys: DataFrame) -
     """Sales, cost and margin per product version, each line costed with the version valid on its order date.
 
     Takes silver tables and (prd_id, raw_key). Among versions of a raw key with equal start the greatest
-    prd_id is valid. Lines without a valid version form one row with NULL product, cost and margin.
+    prd_id is valid. Lines without a valid version form one row with NULL product, cost and margin. Lines are
+    summed per product and day before they look for their version, so a best-seller takes few rows there.
     """
     starts = Window.partitionBy("raw_key").orderBy("start_date")
     versions = (
@@ -46,13 +47,15 @@ def product_margin(sales: DataFrame, products: DataFrame, raw_keys: DataFrame) -
         .select(F.col("v.prd_id").alias("product_id"), F.col("v.prd_key").alias("product_number"), "start_date",
                 F.col("v.prd_cost").alias("unit_cost"), "next_start")
     )
+    daily = sales.groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sls_quantity").alias("quantity"), F.sum("sls_sales").alias("sales_amount"))
     day = F.col("sls_order_dt")
     valid = (F.col("sls_prd_key") == F.col("product_number")) & (day >= F.col("start_date")) & (
         F.col("next_start").isNull() | (day < F.col("next_start")))
     return (
-        sales.join(versions, valid, "left").groupBy("product_id", "product_number", "start_date", "unit_cost")
-        .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_quantity").alias("quantity"), F.sum("sls_sales").alias("sales_amount"),
-             F.sum(F.col("sls_quantity").cast("long") * F.col("unit_cost")).alias("cost_amount"))
+        daily.join(versions, valid, "left").groupBy("product_id", "product_number", "start_date", "unit_cost")
+        .agg(F.sum("lines").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount"),
+             F.sum(F.col("quantity") * F.col("unit_cost")).alias("cost_amount"))
         .withColumn("margin", F.col("sales_amount") - F.col("cost_amount"))
     )
 
