@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -90,3 +91,10 @@ def test_repeat_customers_of_few_lines(spark):
     found = sorted(tuple(r) for r in repeat_customers(_sales(spark, rows), customers, DEFAULT_CUTOFF).collect())
     assert found == [(1, 1, False, 0.5), (2, 1, True, 0.5)]
     assert repeat_customers(_sales(spark, []), customers, DEFAULT_CUTOFF).collect() == []
+
+
+def test_what_the_fit_reads_is_computed_once(silver, monkeypatch):
+    levels, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, df: levels.append(df.storageLevel.useDisk) or fit(self, df))
+    repeat_customers(*silver, DEFAULT_CUTOFF)
+    assert levels == [True]

@@ -93,7 +93,8 @@ def repeat_customers(sales: DataFrame, customers: DataFrame, cutoff: dt.date) ->
     features = VectorAssembler(inputCols=FEATURES, outputCol="features")
     at = F.lit(cutoff)
     learned = _customers_at(lines.where(F.col("sls_order_dt") < at), F.add_months(at, -AHEAD_MONTHS))
-    learned = features.transform(learned.withColumn("label", F.col("bought_later").cast("double")))
+    # Fitting reads it several times.
+    learned = features.transform(learned.withColumn("label", F.col("bought_later").cast("double"))).persist()
     n, bought = learned.agg(F.count(F.lit(1)), F.count_if("bought_later")).first()
     now = _customers_at(lines, at)
     if 0 < bought < n:
@@ -103,6 +104,7 @@ def repeat_customers(sales: DataFrame, customers: DataFrame, cutoff: dt.date) ->
         now = now.withColumn("chance", 1 / (1 + F.exp(-margin)))
     else:
         now = now.withColumn("chance", F.lit((bought + 1) / (n + 2)))
+    learned.unpersist()
     return now.select("customer_id", "past_orders", "bought_later", F.col("chance").alias("probability"))
 
 
