@@ -57,3 +57,10 @@ def test_margin_sums_lines_per_day_before_it_looks_for_versions(spark):
     sales, products = (spark.createDataFrame([], SILVER[t]) for t in ("crm_sales_details", "crm_prd_info"))
     plan = product_margin(sales, products, products.select("prd_id", "prd_key").toDF("prd_id", "raw_key"))._jdf.queryExecution().analyzed().toString()
     assert plan.index("Join LeftOuter") < plan.index("Aggregate [sls_prd_key")
+
+
+def test_product_names_are_added_after_counting(spark):
+    star = Star(spark, data_dir("sf0.001"), DEFAULT_AS_OF)
+    plan = reports.products_report(star.flat_plan(("product_key",)), star.dim_products())._jdf.queryExecution().optimizedPlan().toString()
+    expand = next(line for line in plan.splitlines() if "Expand" in line)
+    assert "product_key" in expand and "product_name" not in expand

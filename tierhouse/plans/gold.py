@@ -103,14 +103,16 @@ def fact_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFram
     )
 
 
-def flat_sales(sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
-    """Each fact row with its customer and product attributes, and `more` columns of the customer.
+def flat_sales(
+    sales: DataFrame, dim_c: DataFrame, dim_p: DataFrame, more: tuple[str, ...] = (), more_product: tuple[str, ...] = ()
+) -> DataFrame:
+    """Each fact row with its customer and product attributes, and `more` columns of the customer and the product.
 
     Joining the sales lines to the dimensions by natural key gives the same rows as building the fact
     and joining it back on the (unique) surrogate keys, with one join per dimension instead of two.
     """
     c_cols = ["customer_id", "customer_number", "first_name", "last_name", "country", "gender", *more]
-    p_cols = ["product_id", "product_number", "product_name", "category", "subcategory", "product_line"]
+    p_cols = ["product_id", "product_number", "product_name", "category", "subcategory", "product_line", *more_product]
     joined = _with_dimension_rows(sales, dim_c, dim_p, c_cols, p_cols)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
@@ -202,9 +204,9 @@ class Star:
         return self._table("fact_sales", lambda: fact_sales(
             self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products()))
 
-    def flat_plan(self) -> DataFrame:
+    def flat_plan(self, more_product: tuple[str, ...] = ()) -> DataFrame:
         """The flat sales table as a plan over the materialised dimensions, not written."""
-        return flat_sales(self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products())
+        return flat_sales(self.silver_table("crm_sales_details"), self.dim_customers(), self.dim_products(), more_product=more_product)
 
     def flat_sales(self) -> DataFrame:
         return self._table("flat_sales", self.flat_plan)

@@ -53,15 +53,17 @@ def customers_report(flat: DataFrame) -> DataFrame:
     )
 
 
-def products_report(flat: DataFrame) -> DataFrame:
+def products_report(flat: DataFrame, products: DataFrame) -> DataFrame:
     """Per product with sales: orders, customers, quantity, sales and average selling price.
 
-    Number, name and category depend on product_id alone (one dimension row per product_id), so they
-    are grouping columns.
+    `flat` needs the product_key of the dimension `products`. Counting distinct orders and customers keeps a row
+    of each in memory, so lines are grouped by that short key, and names come last. Dimension rows that agree in
+    all names have the same lines, and thus the same orders and customers.
     """
-    agg = (
+    names = ["product_id", "product_number", "product_name", "category"]
+    per_key = (
         flat.where(F.col("product_id").isNotNull())
-        .groupBy("product_id", "product_number", "product_name", "category")
+        .groupBy("product_key")
         .agg(
             F.count_distinct("order_number").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
@@ -69,6 +71,8 @@ def products_report(flat: DataFrame) -> DataFrame:
             _sum("sales_amount"),
         )
     )
+    agg = per_key.join(products.select("product_key", *names), "product_key").groupBy(*names).agg(
+        F.max("orders").alias("orders"), F.max("customers").alias("customers"), _sum("quantity"), _sum("sales_amount"))
     price = F.when(F.col("quantity") != 0, F.col("sales_amount").cast("double") / F.col("quantity"))
     return agg.withColumn("avg_selling_price", price)
 
@@ -85,7 +89,10 @@ def category_country(flat: DataFrame) -> DataFrame:
 
 def _report(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     star = Star(spark, folder, DEFAULT_AS_OF)
-    df = build(star.flat_plan())
+    return _write_report(star, name, build(star.flat_plan()))
+
+
+def _write_report(star: Star, name: str, df: DataFrame) -> DataFrame:
     star.warehouse.publish(df, "gold", name, star.run_id)
     return star.warehouse.read("gold", name)
 
@@ -102,7 +109,8 @@ def report_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_products(spark: SparkSession, folder: str) -> DataFrame:
     """Job: product performance over the flat sales table, written as a table."""
-    return _report(spark, folder, "report_products", products_report)
+    star = Star(spark, folder, DEFAULT_AS_OF)
+    return _write_report(star, "report_products", products_report(star.flat_plan(("product_key",)), star.dim_products()))
 
 
 def report_category_country(spark: SparkSession, folder: str) -> DataFrame:
