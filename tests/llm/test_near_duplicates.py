@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import ODD, altered, documents, given, prose
+from tierhouse.llm import near_duplicates
 from tierhouse.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 
 
@@ -73,6 +77,45 @@ def test_a_family_of_copies_beside_strangers(spark, monkeypatch):
     assert rows_of(group_near_duplicates(documents(spark, texts))) == plain(texts)
 
 
+def test_unlike_families_are_told_apart_by_their_sketches(spark, monkeypatch):
+    """Whole shingle sets are only fetched for pairs that are likely to link."""
+    fetched = []
+
+    def counted(pairs, *rest):
+        fetched.append(pairs.count())
+        return verified(pairs, *rest)
+
+    verified = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    # Texts of one family share nearly all shingles, those of different ones about 60%.
+    shared = prose(300, 1)
+    texts = [(100 * f + i, f"{shared} {prose(100, 50 + f)} copy{i}") for f in range(6) for i in range(10)]
+    assert rows_of(group_near_duplicates(documents(spark, texts))) == plain(texts)
+    assert sum(fetched) < 3 * len(texts)
+
+
+def test_members_of_buckets(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SENT", 200)
+    rng = np.random.default_rng(3)
+    ids, bands, parts = np.arange(40) // 2 * 10**12 - 5, rng.integers(1, 3, 40), rng.integers(0, 9, (40, 64)) * 500_000_000
+    batches = [
+        pa.RecordBatch.from_arrays(
+            [pa.array(ids[s]), pa.array(bands[s], pa.int32()), pa.array(list(parts[s].astype(np.uint32).view(np.int32)), pa.list_(pa.int32()))],
+            names=["doc_id", "band", "parts"],
+        )
+        for s in (slice(0, 7), slice(7, 7), slice(7, 40))
+    ]
+    messages = pd.concat([m.to_pandas() for m in near_duplicates._send_parts(5)(iter(batches))])
+    found = pd.concat([near_duplicates._bucket_members(m) for _, m in messages.groupby("owner")])
+    buckets = {}
+    for i, band, row in zip(ids, bands, parts):
+        for slot, value in enumerate(row):
+            if value:
+                buckets.setdefault((band, slot, value), set()).add(i)
+    want = sorted((band, i, min(b)) for (band, _, _), b in buckets.items() for i in b if i != min(b))
+    assert sorted(zip(found["band"], found["doc_id"], found["leader"])) == want
+
+
 def test_each_text_of_an_id_links(spark):
     a, b, c, d = (prose(60, 70 + i) for i in range(4))
     texts = [(1, a), (5, a), (5, b), (9, altered(b, 1, 1)), (2, c), (3, d), (7, c), (7, d), (8, d), (20, "")]

@@ -9,12 +9,16 @@ shingles, so two sets at similarity 0.75 agree in any one part with a probabilit
 64 parts miss a pair with a probability below 3 in 100 million. Sets with too few shingles for 64 parts
 are dealt several times with other hashes.
 
+**Buckets** are the documents that agree in a part. Each range of part values has an owner. A task sends an
+owner the values of many documents in one packed message, about six bytes a value after compression, and the
+owner answers with the members of its buckets. Most values occur once and go no further.
+
 **Size bands.** The number of parts doubles with the set size. A document also joins the next band when a
 partner of a permitted size could be in it, so every pair meets in the band of its larger set.
 
 **Hamming filter.** A second sketch keeps one parity bit for each of 1024 hash values. The number of
-differing bits never exceeds the symmetric difference, which drops most unlike pairs. For large sets the
-sketch covers a share of the shingles, and the limit allows six standard deviations.
+differing bits never exceeds the symmetric difference, which drops most unlike pairs. For sets of more than
+about 600 shingles the sketch covers a share of them, and the limit allows six standard deviations.
 
 **Verification** intersects the whole shingle sets, in two rounds so that a large group never becomes all
 of its pairs:
@@ -47,12 +51,17 @@ from tierhouse.llm.shingles import Shingler, scramble
 from tierhouse.sources.tables import read_table
 
 PARTS = 64
+# Parts whose shingles count in the parity bits.
+SKETCHED = 128
 PART_SHINGLES = 2.5
 BITS = 1024
 # Documents of a bucket that one task compares with each other at a time.
 BLOCK = 1024
+# Parts that a task holds before it sends them, and parts that one owner compares, about.
+SENT = 2_000_000
+OWNED = 4_000_000
 
-_SKETCHES = "doc_id long, n_shingles long, same binary, own boolean, band int, parts array<long>, bits array<long>"
+_SKETCHES = "doc_id long, n_shingles long, same binary, own boolean, band int, parts array<int>, bits array<long>"
 
 
 def band_of(n: int) -> int:
@@ -61,7 +70,7 @@ def band_of(n: int) -> int:
 
 
 def _sketch(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
-    """A key for the value of each part (0 for an empty one), and the parity bits as 64-bit integers."""
+    """A 32-bit key for the value of each part (0 for an empty one), and the parity bits as 64-bit integers."""
     deals = max(1, PARTS >> band)
     hashes = scramble(shingles[None, :] ^ scramble(np.arange(1, deals + 1, dtype=np.uint64))[:, None])
     part = (hashes >> np.uint64(64 - band)).astype(np.int64)
@@ -70,9 +79,9 @@ def _sketch(shingles: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
     values = np.zeros(PARTS, dtype=np.uint64)
     np.bitwise_xor.at(values, slot, hashes[held])
     salts = scramble(np.arange(band * PARTS, (band + 1) * PARTS, dtype=np.uint64))
-    keys = np.where(values == 0, np.uint64(0), scramble(values ^ salts))
-    parity = np.bincount((hashes[0][held[0]] % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
-    return keys, np.packbits(parity.astype(np.uint8)).view(np.uint64)
+    keys = np.where(values == 0, np.uint64(0), np.maximum(scramble(values ^ salts) >> np.uint64(32), np.uint64(1)))
+    parity = np.bincount((hashes[0][part[0] < SKETCHED] % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return keys.astype(np.uint32).view(np.int32), np.packbits(parity.astype(np.uint8)).view(np.int64)
 
 
 def _make_sketches(similarity: float):
@@ -86,20 +95,20 @@ def _make_sketches(similarity: float):
                 same = hashlib.blake2b(s.tobytes(), digest_size=16).digest()
                 bands = sorted({band_of(n), band_of(int(n / similarity + 1e-9))}) if n and doc_id is not None else []
                 if not bands:
-                    rows.append((doc_id, n, same, True, None, np.empty(0, np.uint64), np.empty(0, np.uint64)))
+                    rows.append((doc_id, n, same, True, None, np.empty(0, np.int32), np.empty(0, np.int64)))
                 for i, band in enumerate(bands):
                     rows.append((doc_id, n, same, i == 0, band, *_sketch(s, band)))
             columns = list(zip(*rows)) if rows else [[]] * 7
 
-            def lists(arrays) -> pa.Array:
+            def lists(arrays, kind) -> pa.Array:
                 ends = np.cumsum([0, *map(len, arrays)])
-                flat = np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)
+                flat = np.concatenate([*arrays, np.empty(0, kind)])
                 return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.binary()),
-                    pa.array(columns[3], pa.bool_()), pa.array(columns[4], pa.int32()), lists(columns[5]), lists(columns[6]),
+                    pa.array(columns[3], pa.bool_()), pa.array(columns[4], pa.int32()), lists(columns[5], np.int32), lists(columns[6], np.int64),
                 ],
                 names=["doc_id", "n_shingles", "same", "own", "band", "parts", "bits"],
             )
@@ -107,6 +116,57 @@ def _make_sketches(similarity: float):
     return run
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Integers with their first bytes together, then their second ones and so on, which compresses well."""
+    return np.ascontiguousarray(numbers, dtype=np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _send_parts(owners: int):
+    """Messages to the owners of buckets: the buckets of many documents, and the document of each."""
+
+    def messages(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        buckets, ids = (np.concatenate(x) for x in zip(*held))
+        owner = (buckets & 0xFFFFFFFF) * owners >> 32
+        order = np.lexsort((buckets, owner))
+        to, starts = np.unique(owner[order], return_index=True)
+        packed = [[_pack(x) for x in np.split(column[order], starts[1:])] for column in (buckets, ids)] if len(to) else [[], []]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(to, pa.int32()), pa.array(packed[0], pa.binary()), pa.array(packed[1], pa.binary())], names=["owner", "buckets", "ids"]
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            ids, band = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
+            parts = batch.column(2).flatten().to_numpy().view(np.uint32).astype(np.int64).reshape(-1, PARTS)
+            row, slot = np.nonzero(parts)
+            held.append(((band[row] * PARTS + slot) << 32 | parts[row, slot], ids[row]))
+            size += len(row)
+            if size >= SENT:
+                yield messages(held)
+                held, size = [], 0
+        if held:
+            yield messages(held)
+
+    return run
+
+
+def _bucket_members(messages: pd.DataFrame) -> pd.DataFrame:
+    """The documents of an owner's buckets, each with the smallest id of its bucket; that one has no row."""
+    part, ids = (np.concatenate([_unpack(x) for x in messages[c]]) for c in ("buckets", "ids"))
+    order = np.lexsort((ids, part))
+    part, ids = part[order], ids[order]
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    leader = np.repeat(ids[starts], np.diff(np.append(starts, len(part))))
+    new = (ids != leader) & np.append(True, (part[1:] != part[:-1]) | (ids[1:] != ids[:-1]))
+    part = part[new]
+    return pd.DataFrame({"part": part, "band": (part >> 32) // PARTS, "doc_id": ids[new], "leader": leader[new]})
+
+
 def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     shingler = Shingler()
     for batch in batches:
@@ -120,8 +180,8 @@ def _alike(a: str, b: str, similarity: float) -> Column:
         F.zip_with(F.col(f"{a}.bits"), F.col(f"{b}.bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x
     )
     differing = (n_a + n_b) * ((1 - similarity) / (1 + similarity)) + 1e-6
-    seen = differing * PARTS / F.pow(F.lit(2.0), F.col("band"))
-    most = F.when(F.pow(F.lit(2), F.col("band")) <= PARTS, differing).otherwise(seen + 6 * F.sqrt(seen) + 1)
+    seen = differing * SKETCHED / F.pow(F.lit(2.0), F.col("band"))
+    most = F.when(F.pow(F.lit(2), F.col("band")) <= SKETCHED, differing).otherwise(seen + 6 * F.sqrt(seen) + 1)
     return (F.least(n_a, n_b) >= similarity * F.greatest(n_a, n_b) - 1e-6) & (distance <= most)
 
 
@@ -140,18 +200,18 @@ def _compare(similarity: float):
         if rows["low"].iloc[0] == rows["high"].iloc[0]:
             few, many = np.arange(len(ids)), None
         bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
-        parts, here = np.stack(rows["parts"].to_numpy()), rows["part"].iloc[0]
+        parts, here = np.stack(rows["parts"].to_numpy()), (int(rows["part"].iloc[0]) >> 32) % PARTS
         left, right = [], []
         for i in few:
             later = np.arange(i + 1, len(ids)) if many is None else many
             differing = (n[later] + n[i]) * ((1 - similarity) / (1 + similarity)) + 1e-6
-            seen = differing * PARTS / 2.0**band
-            most = differing if 2**band <= PARTS else seen + 6 * np.sqrt(seen) + 1
+            seen = differing * SKETCHED / 2.0**band
+            most = differing if 2**band <= SKETCHED else seen + 6 * np.sqrt(seen) + 1
             near = np.bitwise_count(bits[later] ^ bits[i]).sum(axis=1) <= most
             near &= comp[later] != comp[i]
             found = later[near]
             first = np.argmax((parts[found] == parts[i]) & (parts[i] != 0), axis=1)
-            found = found[parts[i][first] == here]
+            found = found[first == here]
             left.append(np.full(len(found), ids[i]))
             right.append(ids[found])
         return np.concatenate([*left, np.empty(0, np.int64)]), np.concatenate([*right, np.empty(0, np.int64)])
@@ -219,13 +279,13 @@ def group_near_duplicates(
     others = settle(copied.join(small_side(several), "doc_id", "left_anti"))
     single = linkable.join(small_side(others.select("doc_id")), "doc_id", "left_anti")
 
-    keyed = single.select("doc_id", "band", F.explode("parts").alias("part")).where(F.col("part") != 0)
-    buckets = settle(
-        keyed.groupBy("part").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-        .where(F.col("leader") < F.col("last")).select("part", "leader")
+    owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), sketches.count() * PARTS // OWNED + 1)
+    members = settle(
+        single.select("doc_id", "band", "parts").mapInArrow(_send_parts(owners), "owner int, buckets binary, ids binary")
+        .groupBy("owner").applyInPandas(_bucket_members, "part long, band int, doc_id long, leader long")
     )
-    members = settle(keyed.join(small_side(buckets), "part").where(F.col("doc_id") != F.col("leader")))
-    bits = single.select("doc_id", "band", "n_shingles", "bits", "parts")
+    # Members are never copies, so the copies' sketches find no partner here.
+    bits = linkable.select("doc_id", "band", "n_shingles", "bits", "parts")
 
     led = members.select("leader", "doc_id", "band").distinct()
     sketch = lambda name, key: bits.select(F.col("doc_id").alias(key), "band", F.struct("n_shingles", "bits").alias(name))
