@@ -12,6 +12,7 @@ from tierhouse.operators import (
     close_versions,
     latest_per_key,
     not_in,
+    rows_not_in,
     same_multiset,
     surplus,
 )
@@ -41,6 +42,16 @@ def test_not_in_semantics(spark):
     assert not_in(left, F.col("k"), with_null, F.col("r")).count() == 0
 
 
+def test_keys_that_match_nothing_are_counted_with_their_rows(spark):
+    left = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), (None, 3), ("c", 4)], "k string, v int")
+    right = spark.createDataFrame([("a",), ("a",)], "r string")
+    counted = rows_not_in(left, "k", right, F.col("r"), counted=True)
+    assert sorted(tuple(r) for r in counted.collect()) == [("b", 2), ("c", 1)]
+    assert rows_not_in(left, "k", right, F.col("r")).count() == 3
+    with_null = right.unionAll(spark.createDataFrame([(None,)], "r string"))
+    assert rows_not_in(left, "k", with_null, F.col("r"), counted=True).isEmpty()
+
+
 def test_latest_per_key_with_ties(spark):
     d1, d2 = dt.date(2020, 1, 1), dt.date(2021, 1, 1)
     df = spark.createDataFrame(

@@ -10,6 +10,7 @@ from tierhouse.plans import reports
 from tierhouse.plans.bronze import read_lines
 from tierhouse.plans.gold import Star
 from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp
+from tierhouse.plans.quality import latest_ties, orphan_sales_customer
 from tierhouse.plans.sales_analysis import product_margin
 from tierhouse.plans.silver import clean_customers, read_bronze_tables
 from tierhouse.schemas import SILVER
@@ -64,3 +65,10 @@ def test_product_names_are_added_after_counting(spark):
     plan = reports.products_report(star.flat_plan(("product_key",)), star.dim_products())._jdf.queryExecution().optimizedPlan().toString()
     expand = next(line for line in plan.splitlines() if "Expand" in line)
     assert "product_key" in expand and "product_name" not in expand
+
+
+def test_checks_read_their_table_once(spark):
+    bronze = read_bronze_tables(spark, data_dir("sf0.001"))
+    customers = spark.createDataFrame([(1,)], "cst_id bigint")
+    for found in (latest_ties(bronze["crm_cust_info"]), orphan_sales_customer(bronze["crm_sales_details"], customers, counted=True)):
+        assert _plan(found).split("Initial Plan")[0].count("FileScan parquet") == 1

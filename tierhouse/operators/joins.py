quality_report: read sales lines and customers fewer times

Symptom: quality_report read the raw sales lines twice for each of its two orphan checks, once to find the keys without a match and once more to pick their lines, and the customers twice to find ambiguous latest records.
Evidence: on 0.08 GB of tables the query read 63,447,608 rows for a report of 22.
Fix: The report only needs numbers, so lines are counted per key while the keys are collected. Ambiguous latest records come from counts per customer and date, without joining the customers to themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2619 -> 2242 s, shuffle 4.76 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.79 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10696 -> 8070 s, shuffle 40.95 -> 41.45 GB, spill 0.24 -> 0.23 GB, read 24.18 -> 22.49 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 1174 -> 948 MB; with hot keys, at 1 GB of input CPU 2577 -> 2279 s, shuffle 4.65 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.72 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 550 -> 550 MB.

@@ -38,12 +38,14 @@ def small_side(keys: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
 
 
 def rows_not_in(
-    left: DataFrame, left_key: str, right: DataFrame, right_key: Column, broadcast_bytes: int = BROADCAST_BYTES
+    left: DataFrame, left_key: str, right: DataFrame, right_key: Column, broadcast_bytes: int = BROADCAST_BYTES, counted: bool = False
 ) -> DataFrame:
     """`not_in` for a `left` with few distinct keys or few that are missing.
 
     Each task sends every key once, however many rows have it. The keys without a match then pick their rows
-    where these are.
+    where these are. With `counted`, the result is these keys with their number of `rows`, and `left` is read once.
     """
+    if counted:
+        return not_in(left.groupBy(left_key).agg(F.count(F.lit(1)).alias("rows")), F.col(left_key), right, right_key)
     missing = not_in(left.select(left_key).distinct(), F.col(left_key), right, right_key)
     return left.join(small_side(missing, broadcast_bytes), left_key, "left_semi")

@@ -25,7 +25,7 @@ from tierhouse.functions import (
     repair_sales,
     strip_prefix_once,
 )
-from tierhouse.operators import left_lookup, not_in, rows_not_in
+from tierhouse.operators import latest_per_key, left_lookup, not_in, rows_not_in
 from tierhouse.plans.gold import Star
 from tierhouse.plans.params import DEFAULT_AS_OF, run_times
 from tierhouse.plans.silver import SALES_DATES, nondate_cells, read_bronze_tables
@@ -208,14 +208,16 @@ def invalid_yyyymmdd(bronze_sales: DataFrame) -> DataFrame:
     )
 
 
-def orphan_sales_product(bronze_sales: DataFrame, silver_prd: DataFrame) -> DataFrame:
-    """Raw sales lines whose product key is NOT IN the clean product keys."""
-    return rows_not_in(bronze_sales, "sls_prd_key", silver_prd, F.col("prd_key")).select("sls_ord_num", "sls_prd_key")
+def orphan_sales_product(bronze_sales: DataFrame, silver_prd: DataFrame, counted: bool = False) -> DataFrame:
+    """Raw sales lines whose product key is NOT IN the clean product keys; if `counted`, these keys with their `rows`."""
+    found = rows_not_in(bronze_sales, "sls_prd_key", silver_prd, F.col("prd_key"), counted=counted)
+    return found.select("rows" if counted else "sls_ord_num", "sls_prd_key")
 
 
-def orphan_sales_customer(bronze_sales: DataFrame, silver_cust: DataFrame) -> DataFrame:
-    """Raw sales lines whose customer id is NOT IN the clean customer ids."""
-    return rows_not_in(bronze_sales, "sls_cust_id", silver_cust, F.col("cst_id")).select("sls_ord_num", "sls_cust_id")
+def orphan_sales_customer(bronze_sales: DataFrame, silver_cust: DataFrame, counted: bool = False) -> DataFrame:
+    """Raw sales lines whose customer id is NOT IN the clean customer ids; if `counted`, these ids with their `rows`."""
+    found = rows_not_in(bronze_sales, "sls_cust_id", silver_cust, F.col("cst_id"), counted=counted)
+    return found.select("rows" if counted else "sls_ord_num", "sls_cust_id")
 
 
 def orphan_erp_cust(bronze_az: DataFrame, bronze_cust: DataFrame) -> DataFrame:
@@ -322,21 +324,18 @@ CUSTOMER_COLUMNS = list(BRONZE["crm_cust_info"].names)
 def latest_ties(bronze_cust: DataFrame) -> DataFrame:
     """Customers whose latest raw rows (greatest create date, NULL lowest) hold several distinct rows.
 
-    Exact repeats are first collapsed with their count (map-side), the latest date per id is an
-    aggregate joined back, so no step gathers all rows of one id in one task before combining them.
+    Exact repeats are first collapsed with their count (map-side), then the variants of each date, and only
+    the latest date of an id goes on, so no step gathers all rows of one id in one task before combining them.
     """
-    rows = (
+    variants = (
         bronze_cust.where(F.col("cst_id").isNotNull())
         .groupBy(*CUSTOMER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     )
-    latest = rows.groupBy(F.col("cst_id").alias("_id")).agg(F.max("cst_create_date").alias("latest_date"))
-    on_latest = rows.join(latest, rows["cst_id"] == latest["_id"]).where(
-        F.col("latest_date").isNull() | (F.col("cst_create_date") == F.col("latest_date")))
-    return (
-        on_latest.groupBy("cst_id", "latest_date")
+    dates = (
+        variants.groupBy("cst_id", F.col("cst_create_date").alias("latest_date"))
         .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("variants"))
-        .where(F.col("variants") > 1)
     )
+    return latest_per_key(dates, ["cst_id"], [F.col("latest_date").desc_nulls_last()]).where(F.col("variants") > 1)
 
 
 def erp_key_conflicts(silver_az: DataFrame, silver_loc: DataFrame) -> DataFrame:
@@ -352,6 +351,10 @@ def erp_key_conflicts(silver_az: DataFrame, silver_loc: DataFrame) -> DataFrame:
         conflicts(silver_loc, "erp_loc_a101", ["cid", "cntry"]))
 
 
+# Checks that can count the lines of each key instead of listing them.
+COUNTED = ("chk_orphan_sales_product", "chk_orphan_sales_customer")
+
+
 class Checks:
     """All checks over one run: bronze tables as given, silver and gold built from them.
 
@@ -381,8 +384,8 @@ class Checks:
             for layer, table, _ in watch
         }
 
-    def all(self) -> dict[str, DataFrame]:
-        """Every check by name, as lazy DataFrames."""
+    def all(self, counted: bool = False) -> dict[str, DataFrame]:
+        """Every check by name, as lazy DataFrames. If `counted`, those of COUNTED give keys with their `rows`."""
         b, s = self.bronze, self.silver
         dim_c, dim_p = self.star.dim_customers(), self.star.dim_products()
         return {
@@ -392,8 +395,8 @@ class Checks:
             "chk_birthdate_range": birthdate_range(b["erp_cust_az12"], s("erp_cust_az12"), self.as_of),
             "chk_date_order_products": date_order_products(b["crm_prd_info"], s("crm_prd_info")),
             "chk_invalid_yyyymmdd": invalid_yyyymmdd(b["crm_sales_details"]),
-            "chk_orphan_sales_product": orphan_sales_product(b["crm_sales_details"], s("crm_prd_info")),
-            "chk_orphan_sales_customer": orphan_sales_customer(b["crm_sales_details"], s("crm_cust_info")),
+            "chk_orphan_sales_product": orphan_sales_product(b["crm_sales_details"], s("crm_prd_info"), counted),
+            "chk_orphan_sales_customer": orphan_sales_customer(b["crm_sales_details"], s("crm_cust_info"), counted),
             "chk_orphan_erp_cust": orphan_erp_cust(b["erp_cust_az12"], b["crm_cust_info"]),
             "chk_orphan_erp_loc": orphan_erp_loc(b["erp_loc_a101"], b["crm_cust_info"]),
             "chk_orphan_category": orphan_category(b["erp_px_cat_g1v2"], s("crm_prd_info")),
@@ -413,7 +416,7 @@ class Checks:
         All counts form one plan, so the scans of every check run as stages of a single job instead of one
         job per check. The checks that look at one raw sales line share a pass.
         """
-        checks, sales = self.all(), self.bronze["crm_sales_details"]
+        checks, sales = self.all(counted=True), self.bronze["crm_sales_details"]
         del checks["chk_invalid_yyyymmdd"]
         watched = self._tables(UNTRIMMED_WATCH)
         del watched[("bronze", "crm_sales_details")]
@@ -423,8 +426,9 @@ class Checks:
         none = self.spark.range(1).select(
             F.explode(F.array(*map(F.lit, ["chk_invalid_yyyymmdd", "chk_nondate_yyyymmdd", "chk_date_order_sales_bronze"])))
             .alias("check_name"), F.lit(0).cast("bigint").alias("violations"))
+        violations = {name: F.coalesce(F.sum("rows"), F.lit(0)) if name in COUNTED else F.count(F.lit(1)) for name in checks}
         parts = [
-            df.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+            df.agg(violations[name].alias("violations")).select(F.lit(name).alias("check_name"), "violations")
             for name, df in checks.items()
         ]
         parts += [
