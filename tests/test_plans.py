@@ -10,7 +10,7 @@ from tierhouse.plans import reports
 from tierhouse.plans.bronze import read_lines
 from tierhouse.plans.gold import Star
 from tierhouse.plans.params import DEFAULT_AS_OF, run_stamp
-from tierhouse.plans.quality import latest_ties, orphan_sales_customer
+from tierhouse.plans.quality import latest_ties, orphan_sales_customer, raw_sales_violations
 from tierhouse.plans.sales_analysis import product_margin
 from tierhouse.plans.silver import clean_customers, read_bronze_tables
 from tierhouse.schemas import SILVER
@@ -72,3 +72,8 @@ def test_checks_read_their_table_once(spark):
     customers = spark.createDataFrame([(1,)], "cst_id bigint")
     for found in (latest_ties(bronze["crm_cust_info"]), orphan_sales_customer(bronze["crm_sales_details"], customers, counted=True)):
         assert _plan(found).split("Initial Plan")[0].count("FileScan parquet") == 1
+
+
+def test_only_faulty_sales_lines_are_taken_apart(spark):
+    plan = raw_sales_violations(read_bronze_tables(spark, data_dir("sf0.001"))["crm_sales_details"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan.split("Generate")[1]

quality_report: take apart only the sales lines that break a rule

Symptom: quality_report built a list of ten possible violations for every raw sales line, though few lines have any, and turned each date number into text to count its digits.
Evidence: in the event log, the stage that looks for violations in raw sales lines took more CPU than any other stage of the query.
Fix: Lines without a violation are filtered out first. A date number is compared with the earliest and latest date, which also decides whether it has eight digits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2619 -> 2242 s, shuffle 4.76 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 3.79 GB, longest task 38 -> 21 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10696 -> 8070 s, shuffle 40.95 -> 41.45 GB, spill 0.24 -> 0.23 GB, read 24.18 -> 22.49 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 1174 -> 948 MB; with hot keys, at 1 GB of input CPU 2577 -> 2279 s, shuffle 4.65 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.72 GB, longest task 40 -> 19 s, peak JVM execution memory of a task 550 -> 550 MB.

@@ -10,10 +10,6 @@ EARLIEST_YYYYMMDD = 19000101
 LATEST_YYYYMMDD = 20500101
 
 
-def _digits(c: Column) -> Column:
-    return F.length(c.cast("string"))
-
-
 def _has_8_digits(c: Column) -> Column:
     return c.between(10_000_000, 99_999_999)
 
@@ -37,8 +33,7 @@ def decode_yyyymmdd(c: Column) -> Column:
 
 def is_out_of_range_yyyymmdd(c: Column) -> Column:
     """True for values that cannot be a plausible yyyymmdd date; NULL is never flagged."""
-    bad = (c <= 0) | (_digits(c) != 8) | (c > LATEST_YYYYMMDD) | (c < EARLIEST_YYYYMMDD)
-    return F.coalesce(bad, F.lit(False))
+    return F.coalesce(~c.between(EARLIEST_YYYYMMDD, LATEST_YYYYMMDD), F.lit(False))
 
 
 def is_nondate_yyyymmdd(c: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -295,23 +296,24 @@ def text_length(bronze: dict[str, DataFrame], limit: int = MOST_CHARACTERS) -> D
 def raw_sales_violations(bronze_sales: DataFrame) -> DataFrame:
     """Violations (check_name, violations) of all checks that look at one raw sales line, in one pass.
 
-    What a line violates is counted per check, column and value before it is shuffled. Two of the checks
-    report distinct values, the others cells or lines.
+    Only lines with a violation are taken apart. What a line violates is counted per check, column and value
+    before it is shuffled. Two of the checks report distinct values, the others cells or lines.
     """
-    def violation(check: str, column: str, bad: Column) -> Column:
-        return F.when(bad, F.struct(
-            F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")))
-
     watched = _by_table(UNTRIMMED_WATCH)[("bronze", "crm_sales_details")]
-    found = F.array(
-        *[violation("chk_invalid_yyyymmdd", c, is_out_of_range_yyyymmdd(F.col(c))) for c in SALES_DATES],
-        *[violation("chk_text_length", c, over_length(F.col(c), MOST_CHARACTERS)) for c in _text_columns("crm_sales_details")],
-        *[violation("chk_nondate_yyyymmdd", c, is_nondate_yyyymmdd(F.col(c))) for c in SALES_DATES],
-        *[violation("chk_untrimmed", c, is_untrimmed(F.col(c))) for c in watched],
-        violation("chk_date_order_sales_bronze", "sls_order_dt", ordered_late()),
-    )
+    rules = [
+        *[("chk_invalid_yyyymmdd", c, is_out_of_range_yyyymmdd(F.col(c))) for c in SALES_DATES],
+        *[("chk_text_length", c, over_length(F.col(c), MOST_CHARACTERS)) for c in _text_columns("crm_sales_details")],
+        *[("chk_nondate_yyyymmdd", c, is_nondate_yyyymmdd(F.col(c))) for c in SALES_DATES],
+        *[("chk_untrimmed", c, is_untrimmed(F.col(c))) for c in watched],
+        ("chk_date_order_sales_bronze", "sls_order_dt", ordered_late()),
+    ]
+    found = F.array(*[
+        F.when(bad, F.struct(F.lit(check).alias("check_name"), F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+        for check, c, bad in rules
+    ])
     values = (
-        bronze_sales.select(F.explode(F.array_compact(found)).alias("found"))
+        bronze_sales.where(reduce(or_, [bad for _, _, bad in rules]))
+        .select(F.explode(F.array_compact(found)).alias("found"))
         .groupBy("found.check_name", "found.column_name", "found.value").agg(F.count(F.lit(1)).alias("rows"))
     )
     distinct = F.col("check_name").isin("chk_invalid_yyyymmdd", "chk_text_length")
