@@ -148,6 +148,18 @@ def test_failed_silver_load_is_audited_once(spark, monkeypatch, table):
     assert sorted(counted.collect()) == sorted(nondate_cells(bronze["crm_sales_details"]).collect())
 
 
+def test_a_refresh_reads_no_table_only_to_count_it(spark, monkeypatch):
+    tables = read_bronze_tables(spark, data_dir("sf0.001"))
+    with monkeypatch.context() as m:
+        m.setattr(type(spark.range(0)), "count", lambda df: pytest.fail("a table is read again to count its rows"))
+        rows = refresh.refresh(spark, tables, _warehouse(spark), "r1", dt.date(2026, 1, 1)).collect()
+        loaded = load_silver(spark, tables, _warehouse(spark), "r1").collect()
+    read = {t: df.count() for t, df in tables.items()}
+    assert {r["table_name"]: r["rows"] for r in rows if r["layer"] == "bronze"} == read
+    assert {r["table_name"]: r["rows_read"] for r in loaded} == read
+    assert {r["table_name"]: r["rows_written"] for r in loaded} == {r["table_name"]: r["rows"] for r in rows if r["layer"] == "silver"}
+
+
 def test_idempotent_and_audit(spark):
     folder = data_dir("sf0.001")
     rows = refresh.full_refresh_idempotent(spark, folder).collect()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -210,12 +211,13 @@ def load_silver(
     violations). If there is a violation, no table is published and FailedChecks names the checks. Otherwise
     all tables are published at once.
 
-    Returns one row per table: table_name, rows_read, rows_written. Tables this run already published
+    Returns one row per table: table_name, rows_read, rows_written. The bronze rows are counted when this result
+    is read, so a caller that doesn't need it reads no table for it. Tables this run already published
     (a restart) are not written again. On failure a 'failed' audit row is recorded and the error
     re-raised; the tables of earlier runs stay readable.
     """
     as_of, stamp = run_times(as_of, run_ts)
-    sales, out = bronze["crm_sales_details"], []
+    sales, rows_written = bronze["crm_sales_details"], {}
     with warehouse.audited(run_id, "silver") as layer:
         if strict:
             with warehouse.audited(run_id, "silver", "_nondate_cells") as load:
@@ -238,15 +240,20 @@ def load_silver(
                         warehouse.publish_together(versions)
                     else:
                         unpublished[name] = versions
-                out.append((name, bronze[name].count(), load.rows))
+                rows_written[name] = load.rows
         if unpublished:
             written = {t: warehouse.open(unpublished[t][0]) if t in unpublished else warehouse.read("silver", t, run_id) for t in TABLES}
             failed = {r["check_name"]: r["violations"] for r in check(written).where("violations > 0").collect()}
             if failed:
                 raise FailedChecks(failed)
             warehouse.publish_together(chain.from_iterable(unpublished.values()))
-        layer.rows = sum(written for _, _, written in out)
-    return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_written bigint")
+        layer.rows = sum(rows_written.values())
+    counts = [
+        bronze[name].agg(F.count(F.lit(1)).alias("rows_read"))
+        .select(F.lit(name).alias("table_name"), "rows_read", F.lit(rows).cast("bigint").alias("rows_written"))
+        for name, rows in rows_written.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def read_bronze_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
