@@ -160,10 +160,14 @@ def test_a_refresh_reads_no_table_only_to_count_it(spark, monkeypatch):
     assert {r["table_name"]: r["rows_written"] for r in loaded} == {r["table_name"]: r["rows"] for r in rows if r["layer"] == "silver"}
 
 
-def test_idempotent_and_audit(spark):
+def test_idempotent_and_audit(spark, monkeypatch):
     folder = data_dir("sf0.001")
-    rows = refresh.full_refresh_idempotent(spark, folder).collect()
+    with monkeypatch.context() as m:
+        m.setattr(type(spark.range(0)), "count", lambda df: pytest.fail("a table is read again to count its rows"))
+        rows = refresh.full_refresh_idempotent(spark, folder).collect()
     assert len(rows) == 12
+    raw = read_bronze_tables(spark, folder)
+    assert all(r["rows_first"] == raw[r["table_name"]].count() for r in rows if r["layer"] == "silver" and r["table_name"] != "crm_cust_info")
     assert all(r["same"] and r["rows_first"] == r["rows_second"] for r in rows)
     audit = {(r["layer"], r["table_name"]): r["rows"] for r in refresh.load_audit_counts(spark, folder).collect()}
     bronze_in = read_bronze_tables(spark, folder)

@@ -137,23 +137,26 @@ def load_audit_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_refresh_idempotent(spark: SparkSession, folder: str) -> DataFrame:
-    """Job: run the bronze and silver loads twice; compare each table of the two runs as multisets."""
+    """Job: run the bronze and silver loads twice; compare each table of the two runs as multisets.
+
+    The row counts are those that each run published with its tables.
+    """
     wh = _fresh(spark)
     first, second = new_run_id(), new_run_id()
-    snapshots: dict[str, dict[tuple[str, str], DataFrame]] = {}
+    snapshots: dict[str, dict[tuple[str, str], tuple[DataFrame, int]]] = {}
     for run_id in (first, second):
         load_bronze(spark, read_lines(spark, folder), wh, run_id)
         load_silver(spark, read_bronze_tables(spark, folder), wh, run_id, DEFAULT_AS_OF)
         snapshots[run_id] = {
-            (layer, t): wh.read(layer, t)
+            (layer, t): (wh.read(layer, t), wh.rows(layer, t))
             for layer, tables in (("bronze", list(BRONZE)), ("silver", SILVER_TABLES))
             for t in tables
         }
     rows = []
-    for (layer, t), a in snapshots[first].items():
-        b = snapshots[second][(layer, t)]
+    for (layer, t), (a, rows_first) in snapshots[first].items():
+        b, rows_second = snapshots[second][(layer, t)]
         cols = [c for c in a.columns if c != "dwh_create_date"]
-        rows.append((layer, t, a.count(), b.count(), same_multiset(a.select(cols), b.select(cols))))
+        rows.append((layer, t, rows_first, rows_second, same_multiset(a.select(cols), b.select(cols))))
     return spark.createDataFrame(rows, "layer string, table_name string, rows_first bigint, rows_second bigint, same boolean")
 
 
